@@ -1,0 +1,57 @@
+"""A keyed result table that streaming jobs update in place, one micro-batch at a time.
+
+Each micro-batch writes the full current rows of the keys it changed into
+``<root>/epoch=<n>/attempt=<id>`` and then appends ``(epoch, attempt)`` to
+``<root>/_commits``.  Reading the table takes, per key, the row of the
+highest committed epoch (one attempt per epoch), so a batch that is replayed
+after a failure only adds an identical attempt, and a batch that failed
+before its commit record is invisible.  Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metergrid.workspace import new_run_id
+
+COMMITS = "_commits"
+
+
+class UpsertLog:
+    """Merge-on-read table keyed by ``keys``; rows are appended per epoch."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+
+    def write_batch(self, rows: DataFrame, epoch: int) -> None:
+        """Record ``rows`` as the current values of their keys as of ``epoch``."""
+        attempt = new_run_id()
+        rows.write.mode("errorifexists").parquet(f"{self.root}/epoch={epoch}/attempt={attempt}")
+        record = self.spark.createDataFrame([(int(epoch), attempt)], "epoch bigint, attempt string")
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/{COMMITS}")
+        except AnalysisException:
+            return None
+
+    def read(self, schema: str | None = None) -> DataFrame:
+        """The table: per key, the row from the latest committed epoch."""
+        commits = self._commits()
+        if commits is None:
+            if schema is None:
+                raise FileNotFoundError(f"no committed batch under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        chosen = commits.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+        data = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/epoch=*/attempt=*")
+        data = data.withColumn("epoch", F.col("epoch").cast("bigint")).withColumn("attempt", F.col("attempt").cast("string"))
+        committed = data.join(F.broadcast(chosen), ["epoch", "attempt"], "left_semi")
+        cols = [c for c in data.columns if c not in ("epoch", "attempt")]
+        others = [c for c in cols if c not in self.keys]
+        latest = F.max_by(F.struct(*others), "epoch")
+        return committed.groupBy(*self.keys).agg(latest.alias("r")).select(*self.keys, "r.*")
