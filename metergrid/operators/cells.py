@@ -31,24 +31,30 @@ def latest_reading(
     """One row per sensor, day and slot: the non-NULL value latest by ``order_by``.
 
     Returns sensor, day, slot, value and the winning ``order_by`` columns.  The
-    winner is ``max(struct(order_by..., value))``, an ordinary aggregate, so a
+    winner is an ordinary aggregate (``max_by`` for one ordering column), so a
     meter that sends many readings per slot is combined map-side before the
-    shuffle and its hot key moves one row per task and slot.
+    shuffle and its hot key moves one row per task and slot.  Rows equal in
+    the ordering column are copies of one delivery, so ties cannot disagree.
     """
     order_cols = [order_by] if isinstance(order_by, str) else list(order_by)
-    winner = F.max(F.struct(*[F.col(c) for c in order_cols], F.col("value")))
-    return (
-        readings.where(F.col("value").isNotNull())
-        .select(
-            "sensor",
-            F.to_date("ts").alias("day"),
-            slot_of("ts", slot_minutes).alias("slot"),
-            *order_cols,
-            "value",
+    keyed = readings.where(F.col("value").isNotNull()).select(
+        "sensor",
+        F.to_date("ts").alias("day"),
+        slot_of("ts", slot_minutes).alias("slot"),
+        *order_cols,
+        "value",
+    )
+    grouped = keyed.groupBy("sensor", "day", "slot")
+    if len(order_cols) == 1:
+        # Fixed-width buffers (value, ordering) keep this a hash aggregate, with
+        # no sort of the raw readings on either side of the shuffle.
+        key = order_cols[0]
+        return grouped.agg(F.max_by("value", key).alias("value"), F.max(key).alias(key)).select(
+            "sensor", "day", "slot", "value", key
         )
-        .groupBy("sensor", "day", "slot")
-        .agg(winner.alias("w"))
-        .select("sensor", "day", "slot", F.col("w.value").alias("value"), *[F.col(f"w.{c}").alias(c) for c in order_cols])
+    winner = F.max(F.struct(*[F.col(c) for c in order_cols], F.col("value")))
+    return grouped.agg(winner.alias("w")).select(
+        "sensor", "day", "slot", F.col("w.value").alias("value"), *[F.col(f"w.{c}").alias(c) for c in order_cols]
     )
 
 

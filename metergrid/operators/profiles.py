@@ -16,10 +16,21 @@ from metergrid.functions.slots import slots_per_day
 from metergrid.operators.cells import latest_reading
 
 
+def by_sensor(cells: DataFrame) -> DataFrame:
+    """Cluster cells by sensor.
+
+    One exchange then serves both the per-day gathering and any later
+    per-sensor window (hash partitioning on sensor satisfies both).  It comes
+    after the readings have collapsed to at most one cell per slot, so a
+    sensor's share is bounded by its days, however many readings it sent.
+    """
+    return cells.repartition("sensor")
+
+
 def daily_profile(cells: DataFrame, slot_minutes: int = 10) -> DataFrame:
     """One row per sensor-day with at least one cell: sensor, day, values (one element per slot)."""
     entries = F.collect_list(F.struct("slot", "value"))
-    return cells.groupBy("sensor", "day").agg(
+    return by_sensor(cells).groupBy("sensor", "day").agg(
         values_from_entries(entries, slots_per_day(slot_minutes)).alias("values")
     )
 
@@ -36,7 +47,7 @@ def daily_mean(cells: DataFrame) -> DataFrame:
     """
     ordered = F.transform(F.array_sort(F.collect_list(F.struct("slot", "value"))), lambda e: e["value"])
     return (
-        cells.groupBy("sensor", "day")
+        by_sensor(cells).groupBy("sensor", "day")
         .agg(ordered.alias("v"))
         .select(
             "sensor",

@@ -19,43 +19,53 @@ SENSOR_ID_RE = r"^DG[0-9]{7}$"
 
 
 def dedup_readings(readings: DataFrame) -> DataFrame:
-    """One row per reading_id with its columns and ``copies``; repeats are equal in every column."""
-    others = [c for c in FEED_COLUMNS if c != "reading_id"]
-    return readings.groupBy("reading_id").agg(
-        *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
-    )
+    """One row per reading_id with its columns and ``copies``.
+
+    Repeats are equal in every column, so grouping by all of them is grouping
+    by reading_id; with every column a key, the aggregate keeps a fixed-width
+    buffer and stays a hash aggregate.
+    """
+    return readings.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """Each reading_id once, all feed columns kept."""
-    return readings.dropDuplicates(["reading_id"])
+    """Each reading_id once: repeats are equal in every column, so a plain ``distinct``."""
+    return readings.distinct()
 
 
 def correction_audit(readings: DataFrame) -> DataFrame:
     """Sensor-instants sent under at least two reading_ids.
 
     Returns sensor, ts, versions, first_value, final_value, changed (NULL equals
-    NULL) and last_received.
+    NULL) and last_received.  Rows are clustered once on (sensor, instant), a
+    key too fine to be hot, and both the per-id and the per-instant aggregate
+    run on that clustering; every buffer is fixed-width, so both are hash
+    aggregates.
     """
-    per_id = readings.groupBy("sensor", "ts", "reading_id").agg(
-        F.first("value").alias("value"), F.first("received_at").alias("received_at")
+    per_id = (
+        readings.select("sensor", "ts", "reading_id", "value", "received_at")
+        .repartition("sensor", "ts")
+        .groupBy("sensor", "ts", "reading_id")
+        .agg(F.max("value").alias("value"), F.max("received_at").alias("received_at"))
     )
-    value_key = F.struct(F.col("value").isNull().alias("missing"), F.col("value"))
     grouped = per_id.groupBy("sensor", "ts").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min_by("value", "reading_id").alias("first_value"),
         F.max_by("value", "reading_id").alias("final_value"),
         F.max_by("received_at", "reading_id").alias("last_received"),
-        F.min(value_key).alias("lo"),
-        F.max(value_key).alias("hi"),
+        F.min("value").alias("lo"),
+        F.max("value").alias("hi"),
+        F.max(F.col("value").isNull()).alias("some_null"),
+        F.max(F.col("value").isNotNull()).alias("some_value"),
     )
+    changed = (F.col("some_null") & F.col("some_value")) | (F.col("lo") != F.col("hi"))
     return grouped.where(F.col("versions") >= 2).select(
         "sensor",
         "ts",
         "versions",
         "first_value",
         "final_value",
-        (F.col("lo") != F.col("hi")).alias("changed"),
+        F.coalesce(changed, F.lit(False)).alias("changed"),
         "last_received",
     )
 
@@ -103,13 +113,14 @@ def clean_readings(checked: DataFrame) -> DataFrame:
 def source_file_summary(readings: DataFrame) -> DataFrame:
     """Per delivery file: rows, distinct_ids, sensors, null_values, first_ts, last_ts, repeated, late.
 
-    Rows are first combined per (file, reading_id), so distinct counts are plain
-    counts in a second, already small aggregate.
+    Rows are first combined per (file, reading_id); copies of one reading are
+    equal, so the sensor is part of that key.  The per-file roll-up then
+    combines map-side, so a file holding a large share of rows adds one
+    partial row per task.
     """
-    per_id = readings.groupBy("source_file", "reading_id").agg(
+    per_id = readings.groupBy("source_file", "reading_id", "sensor").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"),
-        F.first("sensor").alias("sensor"),
         F.min("ts").alias("ts"),
         F.max("ts").alias("ts_hi"),
         F.max(_is_late(F.col("received_at"), F.col("ts")).cast("int")).alias("late"),
