@@ -8,10 +8,10 @@ to the store overwrite.  Sensor ids are used exactly as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metergrid.functions.slots import slot_of
+from metergrid.functions.slots import slot_label, slot_of, slots_per_day
 
 
 def split_day_slot(readings: DataFrame, slot_minutes: int = 10) -> DataFrame:
@@ -61,3 +61,10 @@ def latest_reading(
 def hourly_cells(readings: DataFrame) -> DataFrame:
     """Latest reading per sensor, day and hour: sensor, day, slot (the hour), value, reading_id."""
     return latest_reading(readings, slot_minutes=60)
+
+
+def slot_grid(spark: SparkSession, slot_minutes: int = 10) -> DataFrame:
+    """The day's slots as a small dimension: slot and its ``HH:mm`` label, 1440 / slot_minutes rows."""
+    return spark.range(slots_per_day(slot_minutes)).select(
+        F.col("id").cast("int").alias("slot"), slot_label(F.col("id").cast("int"), slot_minutes).alias("label")
+    )

@@ -155,6 +155,10 @@ def hot_slot_load(readings: DataFrame, slot_minutes: int = 10) -> DataFrame:
     )
 
 
-def filter_sensor(readings: DataFrame, sensor: str) -> DataFrame:
-    """All rows of one meter, matched exactly; the equality reaches the Parquet scan."""
-    return readings.where(F.col("sensor") == F.lit(sensor)).select(*FEED_COLUMNS)
+def filter_sensor(readings: DataFrame, sensor: str, prefix: bool = False) -> DataFrame:
+    """All rows of one meter, matched exactly (or every id starting with ``sensor`` when ``prefix``).
+
+    Either test reaches the Parquet scan as a pushed filter.
+    """
+    cond = F.col("sensor").startswith(sensor) if prefix else F.col("sensor") == F.lit(sensor)
+    return readings.where(cond).select(*FEED_COLUMNS)
