@@ -149,3 +149,34 @@ def date_gaps(readings: DataFrame) -> DataFrame:
             (F.datediff("next_day", "day") - 1).cast("int").alias("missing_days"),
         )
     )
+
+
+def slot_coverage(cells: DataFrame, slot_minutes: int = 10) -> DataFrame:
+    """How completely each sensor reports over its observed span.
+
+    From cells (one per sensor, day and slot with a value): first_day,
+    last_day, observed_days, span_days (first to last day inclusive),
+    complete_days (every slot filled), filled_slots and coverage =
+    filled_slots / (span_days * slots per day).  Cells are counted per
+    sensor-day first, so the per-sensor roll-up sees one row per day.
+    """
+    n = slots_per_day(slot_minutes)
+    per_day = cells.groupBy("sensor", "day").agg(F.count(F.lit(1)).alias("filled"))
+    rolled = per_day.groupBy("sensor").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("observed_days"),
+        F.count(F.when(F.col("filled") == n, 1)).alias("complete_days"),
+        F.sum("filled").alias("filled_slots"),
+    )
+    span = (F.datediff("last_day", "first_day") + 1).cast("int")
+    return rolled.select(
+        "sensor",
+        "first_day",
+        "last_day",
+        "observed_days",
+        span.alias("span_days"),
+        "complete_days",
+        F.col("filled_slots").cast("bigint").alias("filled_slots"),
+        (F.col("filled_slots") / (span * F.lit(n))).alias("coverage"),
+    )

@@ -162,3 +162,23 @@ def filter_sensor(readings: DataFrame, sensor: str, prefix: bool = False) -> Dat
     """
     cond = F.col("sensor").startswith(sensor) if prefix else F.col("sensor") == F.lit(sensor)
     return readings.where(cond).select(*FEED_COLUMNS)
+
+
+def sensor_id_variants(readings: DataFrame) -> DataFrame:
+    """Ids that are not well formed but become a meter id once trimmed and upper-cased.
+
+    Such variants split one meter's data into separate sensors.  Returns
+    raw_id, canonical_id, readings (distinct ids), first_ts and last_ts; a
+    plain aggregate keyed by the raw id.
+    """
+    canonical = F.upper(F.trim(F.col("sensor")))
+    return (
+        readings.where(~F.col("sensor").rlike(SENSOR_ID_RE) & canonical.rlike(SENSOR_ID_RE))
+        .groupBy(F.col("sensor").alias("raw_id"))
+        .agg(
+            F.count_distinct("reading_id").alias("readings"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+        .select("raw_id", F.upper(F.trim(F.col("raw_id"))).alias("canonical_id"), "readings", "first_ts", "last_ts")
+    )

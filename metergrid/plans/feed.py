@@ -130,3 +130,13 @@ def replicate_rows(spark: SparkSession, tables_dir: str, factor: int = 5) -> Dat
 def replicate_channels(spark: SparkSession, tables_dir: str, factor: int = 5) -> DataFrame:
     """Each day profile copied into C channel columns."""
     return S.replicate_channels(P.profiles_from_readings(readings(spark, tables_dir)), factor)
+
+
+def slot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor: observed and complete days, filled slots, and coverage of its span."""
+    return P.slot_coverage(C.latest_reading(readings(spark, tables_dir)))
+
+
+def sensor_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw ids that are case or space variants of a well-formed meter id."""
+    return Q.sensor_id_variants(readings(spark, tables_dir))
