@@ -20,6 +20,15 @@ from metergrid.workspace import run_dir
 SEED = 10
 
 
+def _score(train: DataFrame, test: DataFrame, **forest) -> tuple[DataFrame, object]:
+    """Fit a forest on ``train`` and add ``prediction`` to ``test``; with no training rows there is
+    no model and the prediction is NULL."""
+    if train.isEmpty():
+        return test.withColumn("prediction", F.lit(None).cast("double")), None
+    model = RF.forest_fit(train, **forest)
+    return model.transform(test), model
+
+
 def _write_text(spark: SparkSession, text: str, path: str) -> None:
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
 
@@ -32,11 +41,10 @@ def forest_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out_dir = out_dir or run_dir(spark, "forest_forecast")
     rows = SP.random_split(LL.training_rows(labelled_lines(spark, tables_dir)), 0.7, SEED)
     rows = RF.as_training(rows).cache()
-    model = RF.forest_fit(rows.where(F.col("part") == "train"), trees=100, depth=10, bins=32, seed=SEED)
-    _write_text(spark, RF.tree_text(model), f"{out_dir}/last_tree")
-    scored = RF.forest_predict(model, rows.where(F.col("part") == "test")).select(
-        "sensor", "day", F.col("label").alias("actual"), "prediction"
-    )
+    scored, model = _score(rows.where(F.col("part") == "train"), rows.where(F.col("part") == "test"), trees=100, depth=10, bins=32, seed=SEED)
+    if model is not None:
+        _write_text(spark, RF.tree_text(model), f"{out_dir}/last_tree")
+    scored = scored.select("sensor", "day", F.col("label").alias("actual"), "prediction")
     scored.write.parquet(f"{out_dir}/predictions")
     scored = spark.read.parquet(f"{out_dir}/predictions")
     write_prediction_lines(scored, f"{out_dir}/predictions_txt", ["actual", "prediction"])
@@ -48,7 +56,10 @@ def forest_tree_nodes(spark: SparkSession, tables_dir: str, out_dir: str | None
     """The last tree of the forecasting forest as a node table; its indented text is written too."""
     out_dir = out_dir or run_dir(spark, "forest_tree_nodes")
     rows = SP.random_split(LL.training_rows(labelled_lines(spark, tables_dir)), 0.7, SEED)
-    model = RF.forest_fit(RF.as_training(rows.where(F.col("part") == "train")), trees=100, depth=10, bins=32, seed=SEED)
+    train = RF.as_training(rows.where(F.col("part") == "train"))
+    if train.isEmpty():
+        return spark.createDataFrame([], "node int, feature int, threshold double, left_child int, right_child int, prediction double")
+    model = RF.forest_fit(train, trees=100, depth=10, bins=32, seed=SEED)
     _write_text(spark, RF.tree_text(model), f"{out_dir}/tree_text")
     return RF.tree_nodes(spark, model, f"{out_dir}/model")
 
@@ -56,9 +67,9 @@ def forest_tree_nodes(spark: SparkSession, tables_dir: str, out_dir: str | None
 def forecast_tomorrow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest trained on every labelled day; forecasts each meter's last, unlabelled day."""
     lines = labelled_lines(spark, tables_dir)
-    model = RF.forest_fit(RF.as_training(LL.training_rows(lines)), trees=100, depth=10, bins=32, seed=SEED)
     last = RF.as_training(LL.last_unlabelled_lines(lines), label="none")
-    return RF.forest_predict(model, last).select("sensor", "day", F.col("prediction").alias("forecast"))
+    scored, _ = _score(RF.as_training(LL.training_rows(lines)), last, trees=100, depth=10, bins=32, seed=SEED)
+    return scored.select("sensor", "day", F.col("prediction").alias("forecast"))
 
 
 def hourly_labelled_days(feed: DataFrame) -> DataFrame:
@@ -73,11 +84,8 @@ def forest_from_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end from the feed: hourly profiles, next-day labels, a forest on a 70/30 split."""
     rows = SP.random_split(hourly_labelled_days(readings(spark, tables_dir)), 0.7, SEED)
     rows = RF.as_training(rows).cache()
-    model = RF.forest_fit(rows.where(F.col("part") == "train"), trees=100, depth=10, bins=32, seed=SEED)
-    out = RF.forest_predict(model, rows.where(F.col("part") == "test")).select(
-        "sensor", "day", F.col("label").alias("actual"), "prediction"
-    )
-    return out
+    scored, _ = _score(rows.where(F.col("part") == "train"), rows.where(F.col("part") == "test"), trees=100, depth=10, bins=32, seed=SEED)
+    return scored.select("sensor", "day", F.col("label").alias("actual"), "prediction")
 
 
 def cluster_from_readings(
@@ -113,7 +121,5 @@ def store_to_forecast(spark: SparkSession, tables_dir: str, replica: int = 1, ch
         F.lead(mean).over(w).alias("label"),
     ).where(F.col("label").isNotNull())
     rows = RF.as_training(SP.random_split(labelled, 0.7, SEED)).cache()
-    model = RF.forest_fit(rows.where(F.col("part") == "train"), trees=100, depth=10, bins=32, seed=SEED)
-    return RF.forest_predict(model, rows.where(F.col("part") == "test")).select(
-        "sensor", "day", F.col("label").alias("actual"), "prediction"
-    )
+    scored, _ = _score(rows.where(F.col("part") == "train"), rows.where(F.col("part") == "test"), trees=100, depth=10, bins=32, seed=SEED)
+    return scored.select("sensor", "day", F.col("label").alias("actual"), "prediction")

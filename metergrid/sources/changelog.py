@@ -50,7 +50,7 @@ class UpsertLog:
         chosen = commits.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
         data = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/epoch=*/attempt=*")
         data = data.withColumn("epoch", F.col("epoch").cast("bigint")).withColumn("attempt", F.col("attempt").cast("string"))
-        committed = data.join(F.broadcast(chosen), ["epoch", "attempt"], "left_semi")
+        committed = data.join(chosen, ["epoch", "attempt"], "left_semi")
         cols = [c for c in data.columns if c not in ("epoch", "attempt")]
         others = [c for c in cols if c not in self.keys]
         latest = F.max_by(F.struct(*others), "epoch")

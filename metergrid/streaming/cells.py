@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from metergrid.functions.arrays import fold_sum
 from metergrid.functions.slots import slot_of, slots_per_day
 from metergrid.sources.changelog import UpsertLog
-from metergrid.streaming.feed import date_from_seconds, day_start_seconds, event_instant
+from metergrid.streaming.feed import date_from_seconds, day_start_seconds, event_instant, start_with_state_partitions
 
 CELL_KEYS = ["sensor", "day", "slot"]
 DAY_KEYS = ["sensor", "day"]
@@ -52,9 +52,14 @@ def daily_slot_means(feed: DataFrame, lateness_days: int = 5, slot_minutes: int
         .withColumn("slot", slot_of("ts", slot_minutes))
         .withWatermark("day_start", f"{lateness_days + 2} days")
     )
-    per_slot = [F.max(F.when(F.col("slot") == i, F.struct("reading_id", "value"))).alias(f"s{i}") for i in range(n_slots)]
+    # One latest-value aggregate per slot; rows of other slots have a NULL
+    # ordering and are skipped.  Buffers are fixed-width, so this stays a hash aggregate.
+    per_slot = [
+        F.max_by(F.when(F.col("slot") == i, F.col("value")), F.when(F.col("slot") == i, F.col("reading_id"))).alias(f"s{i}")
+        for i in range(n_slots)
+    ]
     agg = rows.groupBy("sensor", "day_start").agg(*per_slot)
-    values = F.filter(F.array(*[F.col(f"s{i}.value") for i in range(n_slots)]), lambda x: x.isNotNull())
+    values = F.filter(F.array(*[F.col(f"s{i}") for i in range(n_slots)]), lambda x: x.isNotNull())
     return agg.select(
         "sensor",
         date_from_seconds(F.unix_seconds("day_start")).alias("day"),
@@ -63,7 +68,9 @@ def daily_slot_means(feed: DataFrame, lateness_days: int = 5, slot_minutes: int
     )
 
 
-def run_upsert_stream(result: DataFrame, table_root: str, keys: list[str], checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def run_upsert_stream(
+    result: DataFrame, table_root: str, keys: list[str], checkpoint: str, available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
     """Start ``result`` in update mode, writing each micro-batch's changed keys into an upsert table."""
     spark = result.sparkSession
     table = UpsertLog(spark, table_root, keys)
@@ -73,18 +80,22 @@ def run_upsert_stream(result: DataFrame, table_root: str, keys: list[str], check
 
     writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_partitions(writer, spark, state_partitions)
 
 
-def stream_latest_cells(spark: SparkSession, feed: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+def stream_latest_cells(
+    spark: SparkSession, feed: DataFrame, root: str, available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep the latest value of every cell in the upsert table at ``<root>/table``."""
-    return run_upsert_stream(latest_cells(feed), f"{root}/table", CELL_KEYS, f"{root}/checkpoint", available_now)
+    return run_upsert_stream(latest_cells(feed), f"{root}/table", CELL_KEYS, f"{root}/checkpoint", available_now, state_partitions)
 
 
-def stream_daily_means(spark: SparkSession, feed: DataFrame, root: str, lateness_days: int = 5, available_now: bool = True) -> StreamingQuery:
+def stream_daily_means(
+    spark: SparkSession, feed: DataFrame, root: str, lateness_days: int = 5, available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep per sensor-day slot counts and means in the upsert table at ``<root>/table``."""
     return run_upsert_stream(
-        daily_slot_means(feed, lateness_days), f"{root}/table", DAY_KEYS, f"{root}/checkpoint", available_now
+        daily_slot_means(feed, lateness_days), f"{root}/table", DAY_KEYS, f"{root}/checkpoint", available_now, state_partitions
     )
 
 

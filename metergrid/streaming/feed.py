@@ -48,3 +48,21 @@ def ntz_from_seconds(seconds: Column) -> Column:
 def date_from_seconds(seconds: Column) -> Column:
     """Calendar date of whole seconds since the epoch."""
     return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+
+
+def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None):
+    """Start a streaming query whose stateful operators use ``state_partitions`` partitions.
+
+    Spark fixes a query's state partitioning at its first start (from
+    ``spark.sql.shuffle.partitions``) and keeps it in the checkpoint, so the
+    setting only needs to hold while the query starts; it is restored after.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)

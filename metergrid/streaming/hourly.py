@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metergrid.streaming.feed import event_instant, ntz_from_seconds, ntz_seconds
+from metergrid.streaming.feed import event_instant, ntz_from_seconds, ntz_seconds, start_with_state_partitions
 
 
 def hourly_counts(feed: DataFrame, allowance: str = "2 hours") -> DataFrame:
@@ -29,7 +29,9 @@ def hourly_counts(feed: DataFrame, allowance: str = "2 hours") -> DataFrame:
     )
 
 
-def stream_hourly_counts(spark: SparkSession, feed: DataFrame, root: str, allowance: str = "2 hours", available_now: bool = True) -> StreamingQuery:
+def stream_hourly_counts(
+    spark: SparkSession, feed: DataFrame, root: str, allowance: str = "2 hours", available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
     """Start the hourly counts with a Parquet sink at ``<root>/table`` and state at ``<root>/checkpoint``."""
     writer = (
         hourly_counts(feed, allowance)
@@ -39,7 +41,7 @@ def stream_hourly_counts(spark: SparkSession, feed: DataFrame, root: str, allowa
         .option("checkpointLocation", f"{root}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_partitions(writer, spark, state_partitions)
 
 
 def read_hourly_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -45,6 +45,8 @@ def test_upsert_merges_slots_and_is_idempotent(spark, tmp_path):
     )
     news = spark.createDataFrame([("DG1", day, {"00:10": 5.0, "00:20": 6.0}), ("DG2", day, {"01:00": 3.0})], "sensor string, day date, slots map<string,double>")
     merged = S.upsert_store(store, news, replicas=2)
+    shuffled = S.upsert_store(store, news, replicas=2, broadcast_rows=0)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, shuffled.collect()))
     got = {r.row_key: (r.sensor, r.measure1, r.measure2) for r in merged.collect()}
     assert got["1#1DG1#2025-01-06"] == ("1DG1", {"00:00": 1.0, "00:10": 5.0, "00:20": 6.0}, {"00:10": 5.0, "00:20": 6.0})
     assert got["x"] == (None, {"00:00": 9.0}, None)
