@@ -182,3 +182,38 @@ def sensor_id_variants(readings: DataFrame) -> DataFrame:
         )
         .select("raw_id", F.upper(F.trim(F.col("raw_id"))).alias("canonical_id"), "readings", "first_ts", "last_ts")
     )
+
+
+def gateway_delivery_lag(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Delivery lag per gateway and arrival day, to size lateness allowances from data.
+
+    The gateway is the file name of ``source_file`` without its extension
+    (``in/20250106/g08.csv`` gives ``g08``).  Each reading_id counts once.
+    Returns gateway, arrival_day, readings, p50_lag_s and p95_lag_s
+    (approximate percentiles of whole seconds from measurement to arrival,
+    rank error at most readings / ``accuracy``), max_lag_s and late (arrived
+    after the day following the measurement).  One aggregate whose sketches
+    combine map-side, so a busy gateway adds one partial row per task.
+    """
+    rows = distinct_readings(readings.select("reading_id", "source_file", "ts", "received_at"))
+    lag = F.timestamp_diff("SECOND", F.col("ts"), F.col("received_at"))
+    gateway = F.regexp_extract(F.col("source_file"), r"([^/]+?)(\.[^./]*)?$", 1)
+    q = F.percentile_approx(lag, [0.5, 0.95], accuracy)
+    return (
+        rows.groupBy(gateway.alias("gateway"), F.to_date("received_at").alias("arrival_day"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            q.alias("q"),
+            F.max(lag).alias("max_lag_s"),
+            F.count(F.when(_is_late(F.col("received_at"), F.col("ts")), 1)).alias("late"),
+        )
+        .select(
+            "gateway",
+            "arrival_day",
+            "readings",
+            F.col("q")[0].cast("bigint").alias("p50_lag_s"),
+            F.col("q")[1].cast("bigint").alias("p95_lag_s"),
+            F.col("max_lag_s").cast("bigint").alias("max_lag_s"),
+            "late",
+        )
+    )

@@ -140,3 +140,8 @@ def slot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw ids that are case or space variants of a well-formed meter id."""
     return Q.sensor_id_variants(readings(spark, tables_dir))
+
+
+def gateway_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per gateway and arrival day: readings, median, 95th percentile and maximum delivery lag, late readings."""
+    return Q.gateway_delivery_lag(readings(spark, tables_dir))

@@ -87,3 +87,26 @@ def test_half_up_percentages(spark):
     got = sorted((r.cluster, r.pct) for r in K.cluster_distribution(assigned).collect())
     assert got == [(0, 13), (1, 88)]
     assert math.floor(100 * 1 / 8 + 0.5) == 13
+
+
+def test_gateway_lag_against_brute_force(spark, sf001):
+    import os
+
+    import pandas as pd
+
+    from metergrid.operators import quality as Q
+
+    feed = spark.read.parquet(os.path.join(sf001, "readings.parquet"))
+    got = {(r.gateway, r.arrival_day): r for r in Q.gateway_delivery_lag(feed).collect()}
+    pdf = feed.select("reading_id", "source_file", "ts", "received_at").distinct().toPandas()
+    pdf["gateway"] = pdf["source_file"].str.extract(r"([^/]+?)(?:\.[^./]*)?$")[0]
+    pdf["arrival_day"] = pdf["received_at"].dt.date
+    pdf["lag"] = (pdf["received_at"] - pdf["ts"]) // pd.Timedelta(seconds=1)
+    for (g, day), part in pdf.groupby(["gateway", "arrival_day"]):
+        r = got[(g, day)]
+        lags = sorted(part["lag"])
+        n = len(lags)
+        assert r.readings == n and r.max_lag_s == lags[-1]
+        for p, value in ((0.5, r.p50_lag_s), (0.95, r.p95_lag_s)):
+            ranks = [i for i, v in enumerate(lags) if v == value]
+            assert ranks and min(abs(i + 1 - p * n) for i in ranks) <= n / 10000 + 1
