@@ -37,6 +37,7 @@ def test_extract_reads_one_replica_and_channel(spark, sf001, tmp_path):
 
 
 def test_upsert_merges_slots_and_is_idempotent(spark, tmp_path):
+    # Made-up store rows, one without a sensor, and made-up new slot values.
     day = dt.date(2025, 1, 6)
     store = spark.createDataFrame(
         [("1#1DG1#2025-01-06", 1, 1, "1DG1", day, {"00:00": 1.0, "00:10": 2.0}, None),
@@ -56,6 +57,7 @@ def test_upsert_merges_slots_and_is_idempotent(spark, tmp_path):
 
 
 def test_verify_replicas_reports_differences(spark):
+    # Made-up replicas: a NULL channel, a missing replica 1, a differing copy.
     day = dt.date(2025, 1, 6)
     store = spark.createDataFrame(
         [(1, "1DG1", day, {"00:00": 1.0}, {"00:00": 1.0}),
