@@ -1,4 +1,8 @@
-"""Strict parsing of delimited text fields."""
+"""Strict parsing of delimited text fields.
+
+Patterns end in ``\z`` (end of text), not ``$``, which would also accept a
+trailing line break.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Exactly yyyy-MM-dd HH:mm.
-DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
+DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 # Exactly yyyy-MM-dd.
-DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def split_fields(line: Column | str) -> Column:

@@ -15,7 +15,7 @@ from metergrid.functions.slots import slot_of
 
 FEED_COLUMNS = ["reading_id", "sensor", "ts", "value", "source_file", "received_at"]
 # A well-formed meter id: DG followed by exactly seven digits.
-SENSOR_ID_RE = r"^DG[0-9]{7}$"
+SENSOR_ID_RE = r"^DG[0-9]{7}\z"
 
 
 def dedup_readings(readings: DataFrame) -> DataFrame:
