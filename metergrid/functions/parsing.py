@@ -1,4 +1,4 @@
-"""Strict parsing of delimited text fields.
+r"""Strict parsing of delimited text fields.
 
 Patterns end in ``\z`` (end of text), not ``$``, which would also accept a
 trailing line break.
