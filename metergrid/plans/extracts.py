@@ -38,14 +38,17 @@ def profile_line_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_next_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label each extracted sensor-day with the mean of the sensor's next extracted day.
 
-    Writes the labelled rows as headerless CSV, one folder per sensor, the last
-    row of each sensor without a label field, and returns the rows.
+    Writes the labelled rows once as Parquet, exports them from that copy as
+    headerless CSV, one folder per sensor, the last row of each sensor without
+    a label field, and returns the rows as written.
     """
     parsed = PL.read_profile_csv(profile_lines(spark, tables_dir)).where(F.col("day").isNotNull())
     days = PL.latest_line_per_day(parsed.select("file_name", "line_no", "sensor", "day", "values"))
     w = Window.partitionBy("sensor").orderBy("day")
     labelled = days.select("sensor", "day", "values", F.lead(fold_mean(F.col("values"))).over(w).alias("next_mean"))
     out_dir = out_dir or run_dir(spark, "label_next_day")
+    labelled.write.parquet(f"{out_dir}/rows")
+    labelled = spark.read.parquet(f"{out_dir}/rows")
     write_labelled_csv(labelled, f"{out_dir}/labelled")
     return labelled
 
@@ -54,6 +57,8 @@ def label_one_sensor(spark: SparkSession, tables_dir: str, sensor: str | None =
     """One meter's extracted days labelled with the next line's mean; written as headerless CSV."""
     labelled = PL.label_one_sensor(profile_lines(spark, tables_dir), sensor)
     out_dir = out_dir or run_dir(spark, "label_one_sensor")
+    labelled.write.parquet(f"{out_dir}/rows")
+    labelled = spark.read.parquet(f"{out_dir}/rows")
     write_labelled_csv(labelled, f"{out_dir}/labelled", by_sensor=False)
     return labelled
 
