@@ -37,16 +37,13 @@ def correction_audit(readings: DataFrame) -> DataFrame:
     """Sensor-instants sent under at least two reading_ids.
 
     Returns sensor, ts, versions, first_value, final_value, changed (NULL equals
-    NULL) and last_received.  Rows are clustered once on (sensor, instant), a
-    key too fine to be hot, and both the per-id and the per-instant aggregate
-    run on that clustering; every buffer is fixed-width, so both are hash
-    aggregates.
+    NULL) and last_received.  Copies of one reading are first combined by a
+    hash aggregate keyed by reading_id, map-side, so even a reading delivered
+    a great many times moves one row per task; the per-instant aggregate then
+    sees one row per reading_id.  Every buffer is fixed-width.
     """
-    per_id = (
-        readings.select("sensor", "ts", "reading_id", "value", "received_at")
-        .repartition("sensor", "ts")
-        .groupBy("sensor", "ts", "reading_id")
-        .agg(F.max("value").alias("value"), F.max("received_at").alias("received_at"))
+    per_id = readings.groupBy("sensor", "ts", "reading_id").agg(
+        F.max("value").alias("value"), F.max("received_at").alias("received_at")
     )
     grouped = per_id.groupBy("sensor", "ts").agg(
         F.count(F.lit(1)).alias("versions"),
