@@ -110,3 +110,34 @@ def test_gateway_lag_against_brute_force(spark, sf001):
         for p, value in ((0.5, r.p50_lag_s), (0.95, r.p95_lag_s)):
             ranks = [i for i, v in enumerate(lags) if v == value]
             assert ranks and min(abs(i + 1 - p * n) for i in ranks) <= n / 10000 + 1
+
+
+def test_stratified_split_with_heavy_ties(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    labels = [float(x) for x in rng.integers(0, 6, size=997)]
+    rows = spark.createDataFrame([(f"DG{i % 13}", i, v) for i, v in enumerate(labels)], "sensor string, k int, label double")
+    rows = rows.withColumn("day", F.date_add(F.lit("2024-01-01").cast("date"), F.col("k")))
+    cuts = list(np.quantile(labels, [0.0, 0.25, 0.5, 0.75, 1.0]))
+    assert SP.exact_quantiles(rows, "label", [0.0, 0.25, 0.5, 0.75, 1.0]) == cuts
+    split = SP.stratified_split(rows, "label", 0.7, seed=3)
+
+    def expected_bin(v):
+        return 1 if v <= cuts[1] else 2 if v <= cuts[2] else 3 if v <= cuts[3] else 4
+
+    got = split.select("label", "bin", "part").collect()
+    assert all(r.bin == expected_bin(r.label) for r in got)
+    for b in {r.bin for r in got}:
+        members = [r for r in got if r.bin == b]
+        assert sum(r.part == "train" for r in members) == math.ceil(0.7 * len(members) - 1e-9)
+
+
+def test_select_ranks_with_ties_and_tiebreak(spark):
+    df = spark.range(0, 3000).select((F.col("id") % 7).cast("double").alias("x"), F.col("id").cast("string").alias("tag"))
+    ordered = sorted(((float(i % 7), str(i)) for i in range(3000)))
+    ranks = (1, 1500, 2999, 3000)
+    values_only = SP.select_ranks(df, "x", list(ranks), 3000, band_limit=10)
+    assert values_only == {r: (ordered[r - 1][0],) for r in ranks}
+    with_tags = SP.select_ranks(df, "x", list(ranks), 3000, tiebreak=("tag",), band_limit=500)
+    assert with_tags == {r: ordered[r - 1] for r in ranks}
