@@ -98,7 +98,7 @@ def cluster_distribution_fixed(spark: SparkSession, tables_dir: str) -> DataFram
 
 def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 5, max_iter: int = 10, seed: int = 10) -> DataFrame:
     """Five k-means centres of the complete profiles, with size and cost of each."""
-    points = PL.complete_profile_points(profile_lines(spark, tables_dir)).cache()
+    points = PL.complete_profile_points(profile_lines(spark, tables_dir)).checkpoint(eager=True)
     model = K.kmeans_fit(points, k, max_iter, seed)
     centres = K.model_centres(model)
     assigned = K.assign_to_centres(points, centres)

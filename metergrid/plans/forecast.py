@@ -83,7 +83,7 @@ def hourly_labelled_days(feed: DataFrame) -> DataFrame:
 def forest_from_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end from the feed: hourly profiles, next-day labels, a forest on a 70/30 split."""
     rows = SP.random_split(hourly_labelled_days(readings(spark, tables_dir)), 0.7, SEED)
-    rows = RF.as_training(rows).cache()
+    rows = RF.as_training(rows).checkpoint(eager=True)
     scored, _ = _score(rows.where(F.col("part") == "train"), rows.where(F.col("part") == "test"), trees=100, depth=10, bins=32, seed=SEED)
     return scored.select("sensor", "day", F.col("label").alias("actual"), "prediction")
 
@@ -120,6 +120,6 @@ def store_to_forecast(spark: SparkSession, tables_dir: str, replica: int = 1, ch
         F.transform("values", lambda x: F.coalesce(x, mean)).alias("values"),
         F.lead(mean).over(w).alias("label"),
     ).where(F.col("label").isNotNull())
-    rows = RF.as_training(SP.random_split(labelled, 0.7, SEED)).cache()
+    rows = RF.as_training(SP.random_split(labelled, 0.7, SEED)).checkpoint(eager=True)
     scored, _ = _score(rows.where(F.col("part") == "train"), rows.where(F.col("part") == "test"), trees=100, depth=10, bins=32, seed=SEED)
     return scored.select("sensor", "day", F.col("label").alias("actual"), "prediction")

@@ -228,6 +228,7 @@ def compare_models_quick(spark: SparkSession, tables_dir: str) -> DataFrame:
     forest_pred = forest.transform(RF.as_training(data.test)).select("sensor", "day", "prediction")
     scaled_train = _net_rows(_scaled(data.train, data.ranges)).withColumn("w_all", F.lit(1.0)).cache()
     theta = NN.train_nets(scaled_train, [NN.NetSpec(3, 0.1, "w_all")], WIDTH, seed=SEED)[0]
+    scaled_train.unpersist()
     net_pred = NN.predict_nets(_net_rows(_scaled(data.test, data.ranges)).select("sensor", "day", "inputs"), {"prediction": (3, theta)}, WIDTH)
     net_pred = net_pred.select("sensor", "day", _restore(F.col("prediction"), data.ranges).alias("prediction"))
     return compare_predictions(_actual(data), {"training_mean": baseline, "forest": forest_pred, "net_scaled": net_pred})
