@@ -84,3 +84,20 @@ def test_flagship_plan_stays_in_the_jvm_and_prunes_columns(spark, sf001):
 def test_filter_reaches_the_scan(spark, sf001):
     plan = feed.filter_sensor(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(sensor), EqualTo(sensor,DG2093511)]" in plan
+
+
+def test_relational_jobs_plan_without_python(spark, sf001):
+    from metergrid.plans import extracts, lines
+
+    jobs = [
+        feed.daily_profile, feed.daily_mean, feed.next_day_label_calendar, feed.first_n_days, feed.unlabelled_tail,
+        feed.hourly_profiles, feed.complete_days, feed.date_gaps, feed.dedup_readings, feed.correction_audit,
+        feed.late_arrivals, feed.source_file_summary, feed.hot_slot_load, feed.replicate_rows, feed.slot_coverage,
+        feed.sensor_id_variants, feed.gateway_delivery_lag, lines.read_readings_csv, lines.dedup_reading_lines,
+        extracts.read_profile_csv, extracts.profile_line_defects, extracts.assemble_features,
+        extracts.kmeans_assign_fixed, store_jobs.extract_all_replicas, store_jobs.verify_store_replicas,
+        store_jobs.store_offgrid_keys, store_jobs.salted_row_key,
+    ]
+    for job in jobs:
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan, job.__name__
