@@ -44,3 +44,24 @@ def test_kmeans_fit_laws(spark, sf001):
     points = extracts.kmeans_assign_fixed(spark, sf001).count()
     assert sum(c.size for c in centres) == points
     assert sorted(c.cluster for c in centres) == list(range(len(centres)))
+
+
+def test_kmeans_centres_are_the_means_of_their_points(spark, sf001):
+    from metergrid.operators import clustering as K
+    from metergrid.sources import profile_lines as PL
+    from metergrid.sources.tables import profile_lines
+
+    points = PL.complete_profile_points(profile_lines(spark, sf001)).cache()
+    model = K.kmeans_fit(points, k=5, max_iter=10, seed=10)
+    centres = K.model_centres(model)
+    assigned = K.assign_to_centres(points, centres).collect()
+    total_one = np.asarray([r["values"] for r in assigned])
+    cost_all = float(((total_one - total_one.mean(axis=0)) ** 2).sum())
+    cost = sum(r.distance ** 2 for r in assigned)
+    assert cost <= cost_all
+    if model.summary.numIter < 10:
+        for j, centre in enumerate(centres):
+            members = np.asarray([r["values"] for r in assigned if r.cluster == j])
+            if len(members):
+                assert np.allclose(members.mean(axis=0), centre, rtol=1e-4, atol=1e-6)
+    points.unpersist()
