@@ -2,9 +2,8 @@
 
 An hour's count is emitted once, when the watermark (the latest event time
 seen minus the allowance) passes the end of the hour; readings that arrive
-after that are dropped, and their number is visible in the query's progress
-as rows dropped by the watermark.  Output goes to a Parquet file sink, whose
-log makes it exactly-once across restarts.
+after that are dropped.  Output goes to a Parquet file sink, whose log makes
+it exactly-once across restarts.
 """
 
 from __future__ import annotations
