@@ -65,3 +65,16 @@ def test_kmeans_centres_are_the_means_of_their_points(spark, sf001):
             if len(members):
                 assert np.allclose(members.mean(axis=0), centre, rtol=1e-4, atol=1e-6)
     points.unpersist()
+
+
+def test_quick_comparison_lines_up_models_and_beats_the_mean(spark, sf001):
+    from metergrid.plans import models
+
+    rows = models.compare_models_quick(spark, sf001).collect()
+    assert rows and all(math.isfinite(r[c]) for r in rows for c in ("training_mean", "forest", "net_scaled"))
+    assert all(abs(r.forest_error - (r.forest - r.actual)) < 1e-9 for r in rows)
+
+    def rmse(c):
+        return math.sqrt(sum(r[c + "_error"] ** 2 for r in rows) / len(rows))
+
+    assert rmse("forest") < rmse("training_mean") and rmse("net_scaled") < rmse("training_mean")
