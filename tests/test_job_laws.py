@@ -78,3 +78,20 @@ def test_quick_comparison_lines_up_models_and_beats_the_mean(spark, sf001):
         return math.sqrt(sum(r[c + "_error"] ** 2 for r in rows) / len(rows))
 
     assert rmse("forest") < rmse("training_mean") and rmse("net_scaled") < rmse("training_mean")
+
+
+def test_exported_tree_is_one_bounded_tree(spark, sf001):
+    nodes = {r.node: r for r in forecast.forest_tree_nodes(spark, sf001).collect()}
+    lo, hi = LL.training_rows(labelled_lines(spark, sf001)).agg(F.min("label"), F.max("label")).first()
+    depth = {0: 0}
+    stack = [0]
+    while stack:
+        n = nodes[stack.pop()]
+        if n.feature is None:
+            assert n.left_child is None and n.right_child is None and lo <= n.prediction <= hi
+            continue
+        for child in (n.left_child, n.right_child):
+            assert child in nodes and child not in depth
+            depth[child] = depth[n.node] + 1
+            stack.append(child)
+    assert set(depth) == set(nodes) and max(depth.values()) <= 10
