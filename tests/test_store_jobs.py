@@ -43,3 +43,19 @@ def test_tuning_scores_every_candidate_and_marks_the_best(spark, sf001):
     assert data.train.join(data.test, ["sensor", "day"]).count() == 0
     assert data.train.count() + data.test.count() == data.train.unionByName(data.test).select("sensor", "day").distinct().count()
     assert data.test.where(F.col("bin").isNull()).count() == 0
+
+
+def test_extract_writes_the_sorted_wide_csv(spark, sf001):
+    import glob
+
+    out = tempfile.mkdtemp(prefix="extract-")
+    rows = store_jobs.extract_profiles(spark, sf001, out_dir=out).collect()
+    lines = []
+    for path in sorted(glob.glob(f"{out}/profiles_csv/part-*")):
+        with open(path) as fh:
+            lines += [line.rstrip("\n") for line in fh]
+    header = [line for line in lines if line.startswith("Sensor,")]
+    data = [line.split(",") for line in lines if not line.startswith("Sensor,")]
+    assert header and header[0].split(",")[:3] == ["Sensor", "Date", "00:00"] and header[0].endswith("23:50")
+    assert [(d[0], d[1]) for d in data] == [(r.sensor, r.day.isoformat()) for r in rows]
+    assert all(len(d) == 146 for d in data)
