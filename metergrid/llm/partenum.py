@@ -62,19 +62,24 @@ def signatures(elements: np.ndarray, band: int, distance: int, apart: int = SPRE
     return spread(spread(tags * A + sums[:, first]) * A + sums[:, second]).ravel()
 
 
-#: Parts of a sketch.
-SKETCH = 256
-
-
 def sketch(elements: np.ndarray) -> bytes:
-    """A byte per part of the domain, which tells most parts apart that differ."""
+    """A byte per part of the domain, which tells most parts apart that differ.
+
+    There is a part for every two to four elements, and 64 at least.
+    """
+    parts = 1 << max(6, (len(elements) // 4).bit_length())
     mixed = spread(elements + A)
-    out = np.zeros(SKETCH, np.uint8)
-    np.bitwise_xor.at(out, (mixed & np.uint64(SKETCH - 1)).astype(np.int64), (mixed >> np.uint64(40)).astype(np.uint8))
+    out = np.zeros(parts, np.uint8)
+    np.bitwise_xor.at(out, (mixed & np.uint64(parts - 1)).astype(np.int64), (mixed >> np.uint64(40)).astype(np.uint8))
     return out.tobytes()
 
 
-def may_link(sizes: tuple[np.ndarray, np.ndarray], sketches: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
-    """False where two sets are surely not similar: each element that only one holds changes one part at most."""
-    apart = (sketches[0] != sketches[1]).sum(1)
-    return apart * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent)
+def may_link(sizes: int, first: bytes, second: bytes, percent: int) -> bool:
+    """False if two sets, of `sizes` elements together, are surely not similar.
+
+    Each element that only one set holds changes one part at most.  The
+    larger sketch is folded to the parts of the smaller one.
+    """
+    parts = min(len(first), len(second))
+    a, b = (np.bitwise_xor.reduce(np.frombuffer(x, np.uint8).reshape(-1, parts)) for x in (first, second))
+    return int(np.count_nonzero(a != b)) * (100 + percent) <= sizes * (100 - percent)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metergrid.llm.components import components
-from metergrid.llm.partenum import SKETCH, Bands, may_link, sketch
+from metergrid.llm.partenum import Bands, may_link, sketch
 from metergrid.llm.shingles import A, shingle_sets, spread
 from metergrid.llm.texts import slices
 from metergrid.workspace import run_dir
@@ -92,9 +92,8 @@ def ruled_in(pairs: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sketches = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, SKETCH) for c in ("s_a", "s_b")]
-            good = may_link((batch["n_a"].to_numpy(), batch["n_b"].to_numpy()), tuple(sketches), percent)
-            yield batch.select(["a", "b"]).filter(pa.array(good))
+            rows = zip(*(batch[c].to_pylist() for c in ("n_a", "n_b", "s_a", "s_b")), strict=True)
+            yield batch.select(["a", "b"]).filter(pa.array([may_link(m + n, x, y, percent) for m, n, x, y in rows], pa.bool_()))
 
     return pairs.mapInArrow(run, "a long, b long")
 
