@@ -29,6 +29,8 @@ from metergrid.workspace import run_dir
 BLOCK = 256
 #: Signatures shared with one partner that make a family.
 CLOSE = 3
+#: Size of the filter that keeps texts without candidates out of the shuffle.
+FILTER_BITS = 1 << 25
 
 
 def set_key(elements: np.ndarray) -> int:
@@ -151,6 +153,19 @@ def compare(groups: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInArrow(run, "a long, b long")
 
 
+def probably_in(rows: DataFrame, wanted: DataFrame, hashed: str, wanted_hash: str) -> DataFrame:
+    """The rows whose hash may be among the wanted ones, so that most others need no shuffle.
+
+    One bit per hash value, modulo FILTER_BITS, is sent to the tasks: 4 MB however many are wanted.
+    """
+    number = lambda c: F.pmod(F.col(c), F.lit(FILTER_BITS))
+    bits = wanted.groupBy(F.bitmap_bucket_number(number(wanted_hash)).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number(wanted_hash))).alias("bits"))
+    place = F.bitmap_bit_position(number(hashed))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(bits), F.bitmap_bucket_number(number(hashed)) == F.col("part"))
+    return found.where(byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0).drop("part", "bits")
+
+
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: doc_id, n_shingles and component_id.
 
@@ -175,7 +190,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col
     members = stored(sharing(rows.select(F.explode("signatures").alias("signature"), "key")), "candidates")
 
     close = members.where("key != pivot").groupBy("key", "pivot").count().where(F.col("count") >= CLOSE)
-    family = stored(components(close.select(F.col("key").alias("a"), F.col("pivot").alias("b"))), "families")
+    family = stored(components(stored(close.select(F.col("key").alias("a"), F.col("pivot").alias("b")), "close")), "families")
     family = family.unionByName(family.select(F.col("root").alias("node"), "root").distinct())
     of = members.join(family, members["key"] == family["node"], "left").select("signature", "key", F.coalesce("root", "key").alias("family"))
     mixed = of.groupBy("signature").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low != high").select("signature")
@@ -194,7 +209,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col
     blocks = placed.select(F.xxhash64("root", F.least("i", "j"), F.greatest("i", "j")).alias("group"), "key")
     groups = stored(single.unionByName(blocks), "groups")
 
-    wanted = groups.select("key").distinct().join(own, "key").select("key", "example")
+    wanted = stored(groups.select("key").distinct().join(own, "key").select("key", "example"), "examples")
     at = texts["doc_id"].eqNullSafe(F.col("example.doc_id")) & (texts["text_hash"] == F.col("example.text_hash"))
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,8 +218,8 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col
                 sets = [s.tobytes() for s in shingle_sets(part["text"].to_pylist(), words)]
                 yield pa.RecordBatch.from_arrays([part["key"], pa.array(sets, pa.binary())], ["key", "elements"])
 
-    sets = texts.join(wanted, at).select("key", "text").mapInArrow(elements, "key long, elements binary")
-    joined = components(compare(groups.join(sets, "key"), percent))
+    sets = probably_in(texts, wanted, "text_hash", "example.text_hash").join(wanted, at).select("key", "text").mapInArrow(elements, "key long, elements binary")
+    joined = components(stored(compare(groups.join(sets, "key"), percent), "links"))
 
     named = own.join(joined, own["key"] == joined["node"], "left").select("key", "least", F.coalesce("root", "key").alias("root"))
     names = named.groupBy("root").agg(F.min("least").alias("component_id"))
