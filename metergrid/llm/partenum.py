@@ -17,7 +17,7 @@ from metergrid.llm.shingles import A, spread
 #: Up to this many differences, all parts form one group.
 FEW = 6
 #: Parts of a group that may differ in larger sets. With more, signatures match less by chance, but there are more of them.
-SPREAD = 1
+SPREAD = 2
 
 
 class Bands:

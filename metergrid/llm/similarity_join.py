@@ -28,7 +28,7 @@ from metergrid.workspace import run_dir
 #: Sets of one family that are compared with each other in one task step.
 BLOCK = 256
 #: Signatures shared with one partner that make a family.
-CLOSE = 3
+CLOSE = 2
 #: Size of the filter that keeps texts without candidates out of the shuffle.
 FILTER_BITS = 1 << 25
 
@@ -38,25 +38,45 @@ def set_key(elements: np.ndarray) -> int:
     return int(np.add.reduce(spread(elements ^ A)).view(np.int64)) if len(elements) else 0
 
 
-def shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per row of doc_id, text_hash, text: doc_id, text_hash, n, key, sketch and signatures.
+def described(texts: DataFrame, words: int) -> DataFrame:
+    """Per row of doc_id, text_hash, text: doc_id, text_hash, and its set's size n, key and sketch.
 
-    Copies after the first in a task come without sketch and signatures.
+    Copies after the first in a task come without sketch.
     """
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
+        for batch in batches:
+            for part in slices(batch):
+                sets = shingle_sets(part["text"].to_pylist(), words)
+                keys = [set_key(s) for s in sets]
+                sketches = [sketch(s) if first else None for s, first in zip(sets, firsts(keys, sets, met), strict=True)]
+                columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.binary())]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_hash"], *columns], ["doc_id", "text_hash", "n", "key", "sketch"])
+
+    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_hash long, n long, key long, sketch binary")
+
+
+def signed(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """signature and key of every set, once per task for copies."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, met = Bands(percent), set()
         for batch in batches:
             for part in slices(batch):
                 sets = shingle_sets(part["text"].to_pylist(), words)
                 keys = [set_key(s) for s in sets]
-                first = [len(s) > 0 and k not in met and not met.add(k) for k, s in zip(keys, sets, strict=True)]
-                marks = [bands.signatures(s).view(np.int64) if f else None for s, f in zip(sets, first, strict=True)]
-                columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()), pa.array([sketch(s) if f else None for s, f in zip(sets, first, strict=True)], pa.binary()), pa.array(marks, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_hash"], *columns], ["doc_id", "text_hash", "n", "key", "sketch", "signatures"])
+                found = [(k, bands.signatures(s)) for k, s, first in zip(keys, sets, firsts(keys, sets, met), strict=True) if first]
+                if found:
+                    signatures = np.concatenate([x for _, x in found]).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(signatures), pa.array(np.repeat([k for k, _ in found], [len(x) for _, x in found]))], ["signature", "key"])
+
+    return texts.select("text").mapInArrow(run, "signature long, key long")
+
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, text_hash long, n long, key long, sketch binary, signatures array<long>")
+def firsts(keys: list[int], sets: list[np.ndarray], met: set[int]) -> list[bool]:
+    """Whether each set is not empty and was not met before; remembers those that are new."""
+    return [len(s) > 0 and k not in met and not met.add(k) for k, s in zip(keys, sets, strict=True)]
 
 
 def sharing(rows: DataFrame) -> DataFrame:
@@ -185,9 +205,9 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col
 
     text = F.coalesce(text_col, F.lit(""))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    rows = stored(shingled(texts, words, percent), "documents")
+    rows = stored(described(texts, words), "documents")
     own = rows.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_hash")).alias("example"))
-    members = stored(sharing(rows.select(F.explode("signatures").alias("signature"), "key")), "candidates")
+    members = stored(sharing(signed(texts, words, percent)), "candidates")
 
     close = members.where("key != pivot").groupBy("key", "pivot").count().where(F.col("count") >= CLOSE)
     family = stored(components(stored(close.select(F.col("key").alias("a"), F.col("pivot").alias("b")), "close")), "families")
