@@ -56,7 +56,7 @@ class Table:
             if known[2] is None or doc_id is not None and doc_id < known[2]:
                 known[2] = doc_id
             return True
-        if self.held >= self.limit:
+        if self.rows and self.held >= self.limit:
             return False
         self.slots[at] = len(self.rows)
         self.hashes.append(key)

@@ -54,14 +54,14 @@ def license_places(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     document = ["doc_id", "text_hash", "template", "label", "phrase", "length"]
     # Repeated rows vote for the same places, which count once.
     lines = votes.groupBy(*document, "diagonal").agg(F.collect_set("place").alias("places"), F.min("at").alias("first"), F.max("at").alias("last"))
-    whole = lines.where(F.col("phrase") & (F.size("places") == F.col("length")))
-    along = Window.partitionBy(*document).orderBy("diagonal", "first")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT, F.lit(True))
-    merged = lines.where(~F.col("phrase")).withColumn("span", F.sum(apart.cast("int")).over(along)).groupBy(*document, "span")
-    spans = merged.agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.min("first").alias("first"), F.max("last").alias("last"))
-    verified = spans.where((F.size("places") >= COVERAGE * F.col("length")) & (F.col("last") - F.col("first") < 2 * F.col("length")))
-    columns = ["doc_id", "text_hash", "label", "phrase", "first", (F.col("last") + 1).alias("last"), (F.size("places") / F.col("length")).alias("coverage")]
-    return whole.select(columns).unionByName(verified.select(columns))
+    along = Window.partitionBy(*document).orderBy("diagonal")
+    apart = F.col("phrase") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT, F.lit(True))
+    spans = lines.withColumn("span", F.sum(apart.cast("int")).over(along)).groupBy(*document, "span").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    enough = F.when(F.col("phrase"), F.col("length")).otherwise(F.col("length") * COVERAGE)
+    verified = spans.where((F.col("places") >= enough) & (F.col("last") - F.col("first") < 2 * F.col("length")))
+    return verified.select("doc_id", "text_hash", "label", "phrase", "first", (F.col("last") + 1).alias("last"), (F.col("places") / F.col("length")).alias("coverage"))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
