@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# A decimal number: optional sign, digits with an optional fraction, and the exponent that doubles far from one are written with.
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Exactly yyyy-MM-dd HH:mm.
 DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 # Exactly yyyy-MM-dd.
@@ -29,7 +29,7 @@ def field(fields: Column, position: int) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """Double of a plain decimal number, else NULL."""
+    """Double of a decimal number, else NULL."""
     return F.when(text.rlike(DECIMAL_RE), text.cast("double"))
 
 

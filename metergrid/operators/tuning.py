@@ -23,12 +23,14 @@ from metergrid.operators.splits import unit_hash
 def dense_index(rows: DataFrame, seed: int, keys: tuple[str, ...] = ("sensor", "day"), out: str = "idx") -> DataFrame:
     """Number the rows 0..n-1 in (hash of seed and key, key) order.
 
-    A range exchange sorts the rows; each task's count gives its offset, and
-    the offsets (one per partition) reach the executors as a literal map.
+    A range exchange sorts the rows; each partition's count gives its offset, and
+    the offsets reach the executors as a literal map.  Rows are written with
+    their partition and place before they are counted, so that offsets and
+    rows come from one execution.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in keys])
     ordered = rows.withColumn("_h", h).repartitionByRange("_h", *keys).sortWithinPartitions("_h", *keys)
-    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     counts = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
     offsets, total = {}, 0
     for pid, c in counts:

@@ -101,7 +101,7 @@ def value_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out_dir = out_dir or run_dir(spark, "value_quarantine")
     checked = Q.value_quarantine(readings(spark, tables_dir))
     checked.write.partitionBy("reason").parquet(f"{out_dir}/checked")
-    written = spark.read.parquet(f"{out_dir}/checked")
+    written = spark.read.schema(checked.schema).parquet(f"{out_dir}/checked")
     Q.clean_readings(written.where(F.col("reason").isNull())).write.parquet(f"{out_dir}/clean")
     written.groupBy("reason").count().write.parquet(f"{out_dir}/report")
     return Q.quarantined(written.where(F.col("reason").isNotNull()))

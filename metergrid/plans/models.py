@@ -59,30 +59,16 @@ def _restore(col: F.Column, ranges) -> F.Column:
     return M.minmax_inverse(col, lo[-1], hi[-1])
 
 
-def _memory_gb(spark: SparkSession) -> float:
-    text = (spark.conf.get("spark.driver.memory", None) or "1g").strip().lower()
-    units = {"k": 1 / 1024**2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
-    return float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 1024**3
-
-
-def fit_parallelism(spark: SparkSession) -> tuple[int, int]:
-    """Concurrent forest fits and histogram memory (MB) per fit that the driver heap holds.
-
-    Small data leaves most cores idle during a single fit, so fits run
-    side by side; each keeps its split statistics within a small budget.
-    """
-    gb = _memory_gb(spark)
-    return (4, 16) if gb < 2 else (8, 32)
-
-
 def tune_forest(
     train: DataFrame, trees: int = FOREST_TREES, mtry: list[int] = FOREST_MTRY, resamples: int = RESAMPLES,
-    seed: int = SEED, parallelism: int | None = None, max_memory_mb: int | None = None,
+    seed: int = SEED, parallelism: int = 4, max_memory_mb: int = 16,
 ):
-    """Bootstrap-tune the features per split of a forest; returns (table, refitted model)."""
-    default_par, default_mem = fit_parallelism(train.sparkSession)
-    parallelism = parallelism or default_par
-    max_memory_mb = max_memory_mb or default_mem
+    """Bootstrap-tune the features per split of a forest; returns (table, refitted model).
+
+    ``parallelism`` fits run side by side.  ``max_memory_mb`` bounds the split
+    statistics of each; it takes part in how trees grow, so it is fixed and
+    does not follow the machine.
+    """
     rows = RF.as_training(train)
     res = T.make_resamples(rows.select("sensor", "day", "features", "label"), resamples, seed)
 
@@ -96,7 +82,7 @@ def tune_forest(
     return table, model
 
 
-def tuned_forest_predictions(data: SplitData, scaled: bool, parallelism: int | None = None) -> DataFrame:
+def tuned_forest_predictions(data: SplitData, scaled: bool, parallelism: int = 4) -> DataFrame:
     """sensor, day, prediction of the tuned forest on the test rows, in original units."""
     train, test = (_scaled(data.train, data.ranges), _scaled(data.test, data.ranges)) if scaled else (data.train, data.test)
     _, model = tune_forest(train, parallelism=parallelism)

@@ -16,8 +16,8 @@ WIDTH = 144
 
 
 def sensor_from_path(file_name: str = "file_name") -> F.Column:
-    """The folder name holding the file: ``labels/DG1/part-00000`` gives ``DG1``."""
-    return F.regexp_extract(F.col(file_name), r"([^/]+)/[^/]*$", 1)
+    """The meter that the file's folder names: ``labels/DG1/part-00000`` and ``labels/sensor=DG1/part-00000`` give ``DG1``."""
+    return F.regexp_extract(F.col(file_name), r"(?:^|/)(?:sensor=)?([^/]+)/[^/]*$", 1)
 
 
 def read_labelled_csv(lines: DataFrame, width: int = WIDTH) -> DataFrame:

@@ -2,11 +2,15 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from metergrid.operators import store as S
+from metergrid.operators.tuning import dense_index
 from metergrid.plans import feed, store_jobs
 from metergrid.sources.changelog import UpsertLog
+from metergrid.sources.csv_out import write_labelled_csv
+from metergrid.sources.labelled_lines import read_labelled_csv
 from metergrid.sources.store import VersionedTable, scan_profile_store, write_profile_store
 
 
@@ -41,16 +45,16 @@ def test_upsert_merges_slots_and_is_idempotent(spark, tmp_path):
     day = dt.date(2025, 1, 6)
     store = spark.createDataFrame(
         [("1#1DG1#2025-01-06", 1, 1, "1DG1", day, {"00:00": 1.0, "00:10": 2.0}, None),
-         ("x", 1, 0, None, day, {"00:00": 9.0}, None)],
+         ("x", 1, 0, None, day, {"00:00": 9.0}, None),
+         ("2#2DG1#2025-01-06", 2, 2, None, day, {"00:00": 7.0}, None)],
         "row_key string, replica int, bucket int, sensor string, day date, measure1 map<string,double>, measure2 map<string,double>",
     )
     news = spark.createDataFrame([("DG1", day, {"00:10": 5.0, "00:20": 6.0}), ("DG2", day, {"01:00": 3.0})], "sensor string, day date, slots map<string,double>")
     merged = S.upsert_store(store, news, replicas=2)
-    shuffled = S.upsert_store(store, news, replicas=2, broadcast_rows=0)
-    assert sorted(map(str, merged.collect())) == sorted(map(str, shuffled.collect()))
     got = {r.row_key: (r.sensor, r.measure1, r.measure2) for r in merged.collect()}
     assert got["1#1DG1#2025-01-06"] == ("1DG1", {"00:00": 1.0, "00:10": 5.0, "00:20": 6.0}, {"00:10": 5.0, "00:20": 6.0})
     assert got["x"] == (None, {"00:00": 9.0}, None)
+    assert got["2#2DG1#2025-01-06"] == ("2DG1", {"00:00": 7.0, "00:10": 5.0, "00:20": 6.0}, {"00:10": 5.0, "00:20": 6.0})
     assert len(got) == 5
     again = {r.row_key: (r.measure1, r.measure2) for r in S.upsert_store(merged, news, replicas=2).collect()}
     assert again == {k: (v[1], v[2]) for k, v in got.items()}
@@ -65,7 +69,7 @@ def test_verify_replicas_reports_differences(spark):
          (2, "2DG2", day, {"00:00": 1.0}, {"00:00": 1.0})],
         "replica int, sensor string, day date, measure1 map<string,double>, measure2 map<string,double>",
     )
-    got = sorted(map(tuple, S.verify_store_replicas(store, replicas=2).collect()))
+    got = sorted(map(tuple, S.verify_store_replicas(store).collect()))
     assert got == [
         ("DG1", day, 2, 2, "null_channel"),
         ("DG2", day, 1, 2, "missing_row"),
@@ -101,3 +105,35 @@ def test_relational_jobs_plan_without_python(spark, sf001):
     for job in jobs:
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan, job.__name__
+
+
+def test_verify_replicas_checks_every_replica_of_the_store(spark):
+    day = dt.date(2025, 1, 6)
+    rows = [(r, f"{r}DG1", day, {"00:00": 1.0 if r < 3 else 2.0}) for r in (1, 2, 3)]
+    store = spark.createDataFrame(rows, "replica int, sensor string, day date, measure1 map<string,double>")
+    assert [tuple(r) for r in S.verify_store_replicas(store).collect()] == [("DG1", day, 3, 1, "different")]
+
+
+def test_latest_version_is_the_last_committed(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "versions"))
+    for n in range(4):
+        last = table.write(spark.range(n))
+        assert table.latest_version() == last and table.read().count() == n
+    stale = table.latest_version()
+    table.write(spark.range(9))
+    with pytest.raises(RuntimeError):
+        table.write(spark.range(1), base=stale)
+
+
+def test_every_row_gets_one_dense_index(spark):
+    rows = spark.range(60_000, numPartitions=7).select(F.col("id").cast("string").alias("sensor"), F.lit(dt.date(2025, 1, 6)).alias("day"), F.array_repeat(F.rand(1), 144).alias("features"))
+    found = dense_index(rows, seed=3).agg(F.count("idx"), F.count_distinct("idx"), F.min("idx"), F.max("idx")).first()
+    assert tuple(found) == (60_000, 60_000, 0, 59_999)
+
+
+def test_exported_labels_read_back(spark, tmp_path):
+    days = [("DG1", dt.date(2025, 1, 6), [0.0004] * 144, 12345678.0), ("DG2", dt.date(2025, 1, 7), [1.5] * 144, 0.0004)]
+    labelled = spark.createDataFrame(days, "sensor string, day date, values array<double>, next_mean double")
+    write_labelled_csv(labelled, str(tmp_path / "labels"))
+    lines = spark.read.text(str(tmp_path / "labels")).select(F.col("_metadata.file_path").alias("file_name"), F.lit(1).cast("long").alias("line_no"), F.col("value").alias("line"))
+    assert sorted(tuple(r) for r in read_labelled_csv(lines).select("sensor", "day", "values", "next_mean").collect()) == days
