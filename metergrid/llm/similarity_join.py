@@ -218,9 +218,12 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col
     pairs = across.alias("x").join(across.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.family") < F.col("y.family")))
     pairs = pairs.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
     known = rows.where(F.col("sketch").isNotNull()).select("key", "n", "sketch").dropDuplicates(["key"])
-    for side in ("a", "b"):
-        pairs = pairs.join(known.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"s_{side}")), side)
-    pairs = ruled_in(pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent), percent)
+    for column, short in (("n", "n"), ("sketch", "s")):
+        for side in ("a", "b"):
+            pairs = pairs.join(known.select(F.col("key").alias(side), F.col(column).alias(f"{short}_{side}")), side)
+        # Sizes come first: they rule out many pairs before sketches are moved.
+        pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    pairs = ruled_in(pairs, percent)
     single = pairs.select(F.xxhash64("a", "b").alias("group"), F.explode(F.array("a", "b")).alias("key"))
 
     sizes = family.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
