@@ -64,7 +64,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int
     """
     known, asked = (integer_vectors(x, id_col, vector_col, scale) for x in (vectors, queries))
     blocks, sets = (max(1, -(-x.count() // n)) for x, n in ((known, BLOCK), (asked, QUERIES)))
-    packed = known.groupBy("size", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")).agg(F.collect_set(F.struct("vec_id", "v")).alias("rows"))
+    # The count is given because a block's search costs far more than its size suggests.
+    blocked = known.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).repartition(blocks, "size", "block")
+    packed = blocked.groupBy("size", "block").agg(F.collect_set(F.struct("vec_id", "v")).alias("rows"))
     wanted = asked.groupBy("size", F.pmod(F.xxhash64("vec_id"), F.lit(sets)).alias("set")).agg(F.collect_set(F.struct("vec_id", "v")).alias("asked"))
     everywhere = wanted.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
 
