@@ -11,7 +11,6 @@ every candidate setting.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,14 +65,17 @@ class Resamples:
     n: int
     count: int
 
-    def train(self, r: int) -> DataFrame:
-        """Rows drawn in resample ``r`` with their draw count as weight ``w``."""
-        return self.rows.join(self.draws.where(F.col("resample") == r).select("idx", "w"), "idx")
-
     def out_of_bag(self, r: int) -> DataFrame:
         """Rows never drawn in resample ``r``."""
         return self.rows.join(self.draws.where(F.col("resample") == r).select("idx"), "idx", "left_anti")
 
+    def left_out(self) -> DataFrame:
+        """Every resample's rows that it never drew, with ``resample``."""
+        drawn = self.draws.groupBy("idx").agg(F.collect_set("resample").alias("_in"))
+        every = F.sequence(F.lit(0), F.lit(self.count - 1))
+        missed = F.array_except(every, F.coalesce("_in", F.array().cast("array<int>")))
+        return self.rows.join(drawn, "idx", "left").withColumn("resample", F.explode(missed)).drop("_in")
+
 
 def make_resamples(rows: DataFrame, resamples: int = 25, seed: int = 10, keys: tuple[str, ...] = ("sensor", "day"), cache: bool = True) -> Resamples:
     """Index the rows and draw ``resamples`` bootstrap samples of the same size.
@@ -90,53 +92,13 @@ def make_resamples(rows: DataFrame, resamples: int = 25, seed: int = 10, keys: t
     return Resamples(indexed, draws, n, resamples)
 
 
-def oob_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> dict:
-    """rmse, mae and rsquared (squared correlation) of out-of-bag predictions."""
-    err = F.col(prediction) - F.col(label)
-    corr = F.corr(prediction, label)
-    row = scored.agg(
-        F.count(F.lit(1)).alias("n"),
+def resample_means(scored: DataFrame, candidate: str) -> DataFrame:
+    """Per candidate: rmse, mae and rsquared (squared correlation) of its predictions, as means over the resamples."""
+    err = F.col("prediction") - F.col("label")
+    corr = F.corr("prediction", "label")
+    each = scored.groupBy(candidate, "resample").agg(
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"),
-        (corr * corr).alias("rsquared"),
-    ).first()
-    return row.asDict()
-
-
-def tune(
-    resamples: Resamples,
-    candidates: list,
-    fit_and_score,
-    parallelism: int = 4,
-) -> list[dict]:
-    """Score every candidate on every resample; returns one dict per candidate.
-
-    ``fit_and_score(candidate, train, oob)`` fits on ``train`` (weights in
-    ``w``) and returns the metrics of its predictions on ``oob``.  Fits run
-    ``parallelism`` at a time as concurrent Spark jobs.  rmse, mae and
-    rsquared are means over resamples (a resample whose out-of-bag
-    correlation is undefined counts as 0 for rsquared).
-    """
-    jobs = [(c, r) for c in candidates for r in range(resamples.count)]
-
-    def run(job):
-        c, r = job
-        return c, r, fit_and_score(c, resamples.train(r), resamples.out_of_bag(r))
-
-    with ThreadPoolExecutor(max(1, parallelism)) as pool:
-        results = list(pool.map(run, jobs))
-    table = []
-    for c in candidates:
-        ms = [m for cc, _, m in results if cc == c and m["n"]]
-        table.append(
-            {
-                "candidate": c,
-                "rmse": sum(m["rmse"] for m in ms) / len(ms),
-                "mae": sum(m["mae"] for m in ms) / len(ms),
-                "rsquared": sum((m["rsquared"] or 0.0) for m in ms) / len(ms),
-            }
-        )
-    best = min(table, key=lambda t: (t["rmse"], candidates.index(t["candidate"])))
-    for t in table:
-        t["chosen"] = t is best
-    return table
+        F.coalesce(F.nanvl(corr * corr, F.lit(0.0)), F.lit(0.0)).alias("rsquared"),
+    )
+    return each.groupBy(candidate).agg(*[F.avg(c).alias(c) for c in ("rmse", "mae", "rsquared")])

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metergrid.operators import bagging as B
 from metergrid.operators import forest as RF
 from metergrid.operators import neural as NN
 from metergrid.operators import scaling as M
@@ -60,33 +61,33 @@ def _restore(col: F.Column, ranges) -> F.Column:
 
 
 def tune_forest(
-    train: DataFrame, trees: int = FOREST_TREES, mtry: list[int] = FOREST_MTRY, resamples: int = RESAMPLES,
-    seed: int = SEED, parallelism: int = 4, max_memory_mb: int = 16,
-):
-    """Bootstrap-tune the features per split of a forest; returns (table, refitted model).
+    train: DataFrame, trees: int = FOREST_TREES, mtry: list[int] = FOREST_MTRY, resamples: int = RESAMPLES, seed: int = SEED
+) -> tuple[list[dict], DataFrame]:
+    """Bootstrap-tune the features tried per split of a forest; returns (table, refitted forest).
 
-    ``parallelism`` fits run side by side.  ``max_memory_mb`` bounds the split
-    statistics of each; it takes part in how trees grow, so it is fixed and
-    does not follow the machine.
+    The table has one dict per candidate: means over the resamples of the errors on
+    the rows left out.  An undefined correlation counts as 0.  Without a single
+    row left out the metrics are None and the first candidate is chosen.
     """
-    rows = RF.as_training(train)
-    res = T.make_resamples(rows.select("sensor", "day", "features", "label"), resamples, seed)
-
-    def fit_and_score(m, fit_rows, oob_rows):
-        model = RF.forest_fit(fit_rows, trees=trees, depth=30, bins=32, seed=seed, feature_subset=str(m), weight_col="w", min_instances=5, max_memory_mb=max_memory_mb)
-        return T.oob_metrics(model.transform(oob_rows))
-
-    table = T.tune(res, list(mtry), fit_and_score, parallelism)
-    best = next(t["candidate"] for t in table if t["chosen"])
-    model = RF.forest_fit(rows, trees=trees, depth=30, bins=32, seed=seed, feature_subset=str(best), min_instances=5, max_memory_mb=max_memory_mb)
-    return table, model
-
-
-def tuned_forest_predictions(data: SplitData, scaled: bool, parallelism: int = 4) -> DataFrame:
+    res = T.make_resamples(train.select("sensor", "day", "values", "label"), resamples, seed)
+    forests = B.grow_forests(res.rows, res.draws, res.n, mtry, trees, seed)
+    left_out = res.left_out().select("resample", "idx", "values", "label")
+    scored = B.score(forests, left_out, res.n, ["idx", "label"])
+    means = {r["mtry"]: r.asDict() for r in T.resample_means(scored, "mtry").collect()}
+    nothing = {"rmse": None, "mae": None, "rsquared": None}
+    table = [{"candidate": m, **{k: means.get(m, nothing)[k] for k in nothing}} for m in mtry]
+    best = min(table, key=lambda t: (t["rmse"] is None, t["rmse"] or 0.0, t["candidate"]))
+    for t in table:
+        t["chosen"] = t is best
+    every = res.rows.select(F.lit(0).alias("resample"), "idx", F.lit(1.0).alias("w"))
+    return table, B.grow_forests(res.rows, every, res.n, [best["candidate"]], trees, seed)
+
+
+def tuned_forest_predictions(data: SplitData, scaled: bool) -> DataFrame:
     """sensor, day, prediction of the tuned forest on the test rows, in original units."""
     train, test = (_scaled(data.train, data.ranges), _scaled(data.test, data.ranges)) if scaled else (data.train, data.test)
-    _, model = tune_forest(train, parallelism=parallelism)
-    pred = model.transform(RF.as_training(test)).select("sensor", "day", "prediction")
+    _, forest = tune_forest(train)
+    pred = B.score(forest, test.withColumn("resample", F.lit(0)), test.count(), ["sensor", "day"]).select("sensor", "day", "prediction")
     if scaled:
         pred = pred.withColumn("prediction", _restore(F.col("prediction"), data.ranges))
     return pred
@@ -191,16 +192,16 @@ def compare_forecast_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bootstrap_tune(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bootstrap scores of the 500-tree forest for each features-per-split candidate; the best is refitted.
 
-    The refitted forest is saved under ``out_dir`` (a fresh run folder by default).
+    The refitted forest is saved as a table of trees under ``out_dir`` (a fresh run folder by default).
     """
     from metergrid.workspace import run_dir
 
     out_dir = out_dir or run_dir(spark, "bootstrap_tune")
     rows = LL.training_rows(labelled_lines(spark, tables_dir)).select("sensor", "day", "values", "label")
-    table, model = tune_forest(rows)
-    model.write().save(f"{out_dir}/chosen_forest")
+    table, forest = tune_forest(rows)
+    forest.drop("resample").write.parquet(f"{out_dir}/chosen_forest")
     return spark.createDataFrame(
-        [(int(t["candidate"]), float(t["rmse"]), float(t["mae"]), float(t["rsquared"]), bool(t["chosen"])) for t in table],
+        [(t["candidate"], t["rmse"], t["mae"], t["rsquared"], t["chosen"]) for t in table],
         "mtry int, rmse double, mae double, rsquared double, chosen boolean",
     )
 

@@ -33,13 +33,13 @@ def test_upsert_rerun_leaves_the_store_unchanged(spark, sf001):
 
 def test_tuning_scores_every_candidate_and_marks_the_best(spark, sf001):
     data = models.split_training_rows(spark, sf001)
-    table, model = models.tune_forest(data.train, trees=5, mtry=[2, 144], resamples=3)
+    table, forest = models.tune_forest(data.train, trees=5, mtry=[2, 144], resamples=3)
     assert [t["candidate"] for t in table] == [2, 144]
     assert sum(t["chosen"] for t in table) == 1
     best = min(table, key=lambda t: t["rmse"])
     assert best["chosen"]
     assert all(t["rmse"] >= 0 and 0 <= t["rsquared"] <= 1 and t["mae"] >= 0 for t in table)
-    assert model.getNumTrees == 5
+    assert {(r["mtry"], r["tree"]) for r in forest.collect()} == {(best["candidate"], t) for t in range(5)}
     assert data.train.join(data.test, ["sensor", "day"]).count() == 0
     assert data.train.count() + data.test.count() == data.train.unionByName(data.test).select("sensor", "day").distinct().count()
     assert data.test.where(F.col("bin").isNull()).count() == 0
