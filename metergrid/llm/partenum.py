@@ -2,22 +2,23 @@
 
 Sets of similar size are at a bounded Hamming distance if their Jaccard
 similarity reaches the threshold.  The shingle domain is split into parts by
-hash.  As only so many parts can differ, some choice of the others must agree:
-every choice gives a signature, and two sets within the distance share one.
+hash, more parts than can differ: two sets within the distance agree on some,
+and each part gives a signature.
+
+Parts that hold few shingles agree by chance.  Some parts are therefore spare,
+and every set leaves out as many of its emptiest parts as there are spare ones.
+Similar sets agree on one part more than that, so each keeps the fullest part on
+which they agree.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 
 from metergrid.llm.shingles import A, spread
 
-#: Up to this many differences, all parts form one group.
-FEW = 6
-#: Parts of a group that may differ in larger sets. With more, signatures match less by chance, but there are more of them.
-SPREAD = 2
+#: Spare parts for each part that is needed. With more, parts are smaller; with fewer, more of them match by chance.
+SPARE = 0.25
 
 
 class Bands:
@@ -43,23 +44,18 @@ class Bands:
         return np.concatenate([signatures(elements, band, self.distance(band)) for band in (own, own + 1)])
 
 
-def signatures(elements: np.ndarray, band: int, distance: int, apart: int = SPREAD) -> np.ndarray:
-    """One hash per choice of two parts, none where only equal sets are similar.
-
-    The elements fall into groups of parts.  In some group at most `apart`
-    parts differ, and a group has two parts more than that, so two of them agree.
-    """
+def signatures(elements: np.ndarray, band: int, distance: int) -> np.ndarray:
+    """One hash per part that is full enough, none where only equal sets are similar."""
     if not distance:
         return elements[:0]
-    apart = min(distance, apart) if distance > FEW else distance
-    groups, parts = -(-(distance + 1) // (apart + 1)), apart + 2
-    part = (spread(elements + np.uint64(band)) >> np.uint64(32)) * np.uint64(groups * parts) >> np.uint64(32)
-    sums = np.zeros(groups * parts, np.uint64)
-    np.add.at(sums, part.astype(np.int64), spread(elements ^ A))
-    first, second = np.array(list(combinations(range(parts), 2))).T
-    sums = sums.reshape(groups, parts)
-    tags = np.uint64(band << 32) + np.arange(groups * len(first), dtype=np.uint64).reshape(groups, -1)
-    return spread(spread(tags * A + sums[:, first]) * A + sums[:, second]).ravel()
+    spare = int(np.ceil((distance + 1) * SPARE))
+    parts = distance + 1 + spare
+    part = ((spread(elements + np.uint64(band)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    sums = np.zeros(parts, np.uint64)
+    np.add.at(sums, part, spread(elements ^ A))
+    held = np.bincount(part, minlength=parts)
+    tags = np.uint64(band << 32) + np.arange(parts, dtype=np.uint64)
+    return spread(tags * A + sums)[held >= np.partition(held, spare)[spare]]
 
 
 def sketch(elements: np.ndarray) -> bytes:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from metergrid.llm import exact_dedup, languages, licenses, mixing, pieces, quality, queries, secrets, similarity_join, token_counts, vector_search
+from metergrid.llm import exact_dedup, languages, licenses, mixing, partenum, pieces, quality, queries, secrets, similarity_join, token_counts, vector_search
 from metergrid.sources.tables import read_table
 
 # Texts made up for the tests: empty, blank, very long, repeated, and with signs of several scripts.
@@ -160,6 +160,18 @@ def test_mix_reaches_targets(spark, odd, none):
     assert mixing.mix(odd).count() == len(ODD) + 2 and mixing.mix(none).count() == 0
 
 
+@pytest.mark.parametrize("percent", [60, 80, 85, 95])
+def test_similar_sets_share_a_signature(percent):
+    rng, bands = np.random.default_rng(7), partenum.Bands(percent)
+    for size in [*range(2, 60), *rng.integers(60, 2000, 200)]:
+        most = int(size * (100 - percent) // (100 + percent))
+        for out, new in ((most, most), (0, size * (100 - percent) // percent), (size * (100 - percent) // 100, 0)):
+            elements = rng.integers(0, 1 << 63, size + new, np.uint64)
+            first, second = elements[:size], elements[out:]
+            assert 100 * (size - out) >= percent * (size + new)
+            assert out + new == 0 or len(np.intersect1d(bands.signatures(first), bands.signatures(second)))
+
+
 @pytest.mark.parametrize("words,percent", [(4, 85), (5, 80), (1, 60)])
 def test_similar_documents_against_all_pairs(spark, words, percent):
     rng = random.Random(6)
