@@ -1,8 +1,8 @@
 """Finds credentials in texts by reading their assignments.
 
 Every `=` or `:` is taken as the middle of an assignment: the name stands
-before it, the literal after it.  Literals bound to names that speak of
-credentials are reported.  A plain name on the right side stands for the
+before it, the literal after it, in quotes or, as in configuration files, without.
+Literals bound to names that speak of credentials are reported.  A plain name on the right side stands for the
 literal it was given earlier in the text, so a secret is also found when it reaches
 its telling name by way of another constant.
 """
@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -30,7 +32,13 @@ ACCESS_ID = re.compile(r"AKIA[A-Z0-9]+")
 LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 
 NAME = re.compile(r"[A-Za-z_][\w.-]*\Z")
-QUOTED = re.compile(r"""\x20*(?:"([^"\n]{1,400})"|'([^'\n]{1,400})')""")
+QUOTED = re.compile(r"""\x20*(?:"([^"\n]++)"|'([^'\n]++)')""")
+#: A value without quotes ends before a blank or before the next assignment of a list.
+UNQUOTED = re.compile(r"""\x20*((?![\s"'=:])(?:[^\s,;&]|[,;&](?!\s|\Z|["']?[\w.-]++["']?[:=]))++)""")
+#: Calls, indexed names, numbers and times, which stand without quotes but are no credentials.
+EXPRESSION = re.compile(r"""[A-Za-z_][\w.]*[(\[](?:\D*|.*[\])(\["'])\Z|[\d.,:TZ+/-]+\Z""")
+#: The name of a variable or member, possibly with a path.
+REFERENCE = re.compile(r"\$?[A-Za-z_.]+\Z")
 IDENTIFIER = re.compile(r"\x20*([A-Za-z_]\w*)(?![\w(.\[])")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 #: How strongly a part of a name speaks of a credential.
@@ -55,14 +63,21 @@ def literal_score(literal: str) -> float:
         return 0.0
     bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in Counter(literal).values())
     mixed = sum(map(bool, (re.search(r"[a-z]", literal), re.search(r"[A-Z]", literal), re.search(r"\d", literal), re.search(r"[^\w\s]", literal))))
-    return min(1.0, bits / 3) * (0.4, 0.8, 1.0, 1.0)[mixed - 1] * (0.5 if " " in literal else 1.0)
+    prose = literal.count(" ") * 20 > len(literal)
+    return min(1.0, bits / 3) * (0.4, 0.8, 1.0, 1.0)[mixed - 1] * (0.5 if prose else 1.0)
+
+
+def refers(value: str) -> bool:
+    """Whether a value without quotes is code that fetches a credential, not the credential."""
+    return bool(EXPRESSION.match(value) or REFERENCE.match(value) and name_score(value) >= 0.4)
 
 
 def assignments(text: str) -> list[Span]:
     """Spans of credentials that some name is given."""
     found: list[Span] = []
     constants: dict[str, tuple[int, int]] = {}
-    used = before = 0
+    scores: dict[tuple[int, int], float] = {}
+    used = before = read = 0
     for operator in OPERATOR.finditer(text):
         at, start = operator.start(), max(used, before)
         before = at + 1
@@ -70,8 +85,8 @@ def assignments(text: str) -> list[Span]:
             continue
         name = text[start:at].rstrip(" ")
         name = name[:-1] if name[-1:] in ("'", '"') else name
-        plain = PLAIN_VALUE.match(text, at + 1)
-        if plain and (ending := CREDENTIAL_NAME.search(name, max(0, len(name) - 8))):
+        ending = CREDENTIAL_NAME.search(name, max(0, len(name) - 8))
+        if ending and (plain := PLAIN_VALUE.match(text, at + 1)):
             used = plain.end()
             if len(plain[1]) >= 8:
                 found.append((start + ending.start(), used, "assign"))
@@ -82,12 +97,19 @@ def assignments(text: str) -> list[Span]:
         kind, span = "literal", None
         if quoted := QUOTED.match(text, at + 1):
             span = quoted.span(quoted.lastindex)
-        elif value := IDENTIFIER.match(text, at + 1):
-            kind, span = "constant", constants.get(value[1])
+        elif (value := IDENTIFIER.match(text, at + 1)) and value[1] in constants:
+            kind, span = "constant", constants[value[1]]
+        elif at >= read and name_score(target[0]) >= 0.6 and (value := UNQUOTED.match(text, at + 1)):
+            # What a value holds is not read again as values of its own.
+            read = value.end()
+            span = None if refers(value[1]) else value.span(1)
         if span:
             constants[target[0]] = span
-            if name_score(target[0]) * literal_score(text[slice(*span)]) >= 0.6:
-                found.append((*span, kind))
+            if (named := name_score(target[0])) >= 0.6:
+                if span not in scores:
+                    scores[span] = literal_score(text[slice(*span)])
+                if named * scores[span] >= 0.6:
+                    found.append((*span, kind))
     return found
 
 
@@ -98,8 +120,9 @@ def find_secrets(text: str) -> list[Span]:
         found += [(*m.span(), "access") for m in ACCESS_ID.finditer(text) if len(m[0]) >= 16]
     found += [(*m.span(), "hex") for m in LONG_HEX.finditer(text)]
     if any(kind not in BASE_KINDS for _, _, kind in found):
-        base = [(a, b) for a, b, kind in found if kind in BASE_KINDS]
-        found = [x for x in dict.fromkeys(found) if x[2] in BASE_KINDS or not any(a < x[1] and x[0] < b for a, b in base)]
+        base = sorted(x for x in found if x[2] in BASE_KINDS)
+        starts, ends = [x[0] for x in base], [0, *accumulate((x[1] for x in base), max)]
+        found = [x for x in dict.fromkeys(found) if x[2] in BASE_KINDS or ends[bisect_left(starts, x[1])] <= x[0]]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 

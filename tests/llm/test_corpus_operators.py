@@ -60,6 +60,26 @@ def test_secrets_follow_constants():
     assert [(text[a:b], kind) for a, b, kind in secrets.find_secrets(text)] == [("Zx9$kfj39fkQ", "constant")]
 
 
+def test_secrets_in_configuration_files():
+    found = lambda text: [text[a:b] for a, b, _ in secrets.find_secrets(text)]
+    # Made-up credentials.
+    key = "".join(random.Random(8).choices("ABCDEFGHIJKLmnopqrstuvw0123456789+/", k=1600))
+    for value in ("Zx9$kfj39fkQ", "wJ4lrXUtnFEMI/K7MDENG/bPxRfiCYq", "p,9;Kd&:fj3=9fQ"):
+        for line in ("SECRET_KEY={}", "export AWS_SECRET_ACCESS_KEY={}\n", "DB_PWD={} # set by hand", "[db]\ndb.pwd = {}\n", "db:\n  pwd: {}\n", "Host=db;Pwd={};Port=1", "{{pwd: {}, port: 1}}"):
+            assert found(line.format(value)) == [value], line
+    assert found(f'{{"private_key_b64": "{key}"}}') == found(f"private_key_b64: {key}") == [key]
+    pem = f"-----BEGIN PRIVATE KEY-----\\n{key}\\n-----END PRIVATE KEY-----"
+    assert found(f'"private_key": "{pem}"') == [pem]
+    code = "db_pwd = os.environ['DB_PWD']\nsecret_key = settings.SECRET_KEY\ndb_pwd = decode(value + salt)\ncredentials: GoogleCredentials\nsecret_date: 2024-03-15T17:48:29Z"
+    assert found(code) == []
+
+
+def test_secrets_take_time_in_proportion():
+    # Texts made up to be read again and again.
+    for part in ("=", "pwd=", "pwd:a,", 'pwd="', "a='", "secret=a$"):
+        assert len(secrets.find_secrets(part * 100_000)) <= 100_000
+
+
 def test_codewords_differ():
     for n in (2, 3, 4, 5, 9):
         code = languages.codewords(n)
