@@ -5,7 +5,9 @@ the templates.  A match votes for the diagonal on which the text's position
 and the template's position differ by the same offset.  A phrase stands where
 all its pairs vote for one diagonal.  Longer notices may have words added or
 left out, which moves the rest to a neighbouring diagonal: such diagonals are
-merged, and the span counts when it covers enough of the notice.
+merged, and the span counts when it covers enough of the notice.  Notices of
+related licenses differ in a word or two; of those found in one place, the best
+covered one stands.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 #: Phrases that are found word for word, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Opening words of common notices, with their labels.
+#: Passages of common notices and licenses, with their labels: openings, and parts by which a body without its opening is known.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
@@ -23,13 +25,30 @@ NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
     "you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
+    "you can redistribute it and or modify it under the terms of the gnu library general public license": "lgpl",
     "you can redistribute it and or modify it under the terms of the gnu general public license": "gpl-notice",
+    "you can redistribute it and or modify it under the terms of the gnu affero general public license": "agpl",
     "this work is licensed under a creative commons attribution": "cc-notice",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit",
+    "in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in an action of contract tort or otherwise": "mit",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer": "bsd",
+    "the software is provided as is and the author disclaims all warranties with regard to this software": "isc",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis": "apache-2.0",
+    "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license": "apache-2.0",
+    "each contributor hereby grants you a world wide royalty free non exclusive license": "mpl-2.0",
+    "the licenses for most software are designed to take away your freedom to share and change it": "gpl-notice",
+    "the gnu general public license is a free copyleft license for software and other kinds of works": "gpl-notice",
+    "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license": "lgpl",
+    "the gnu affero general public license is a free copyleft license for software and other kinds of works": "agpl",
+    "you accept and agree to be bound by the terms and conditions of this creative commons attribution": "cc-notice",
 }
 #: Share of a notice's word pairs that a span must hold.
 COVERAGE = 0.7
 #: Diagonals at most this far apart may belong to one notice.
 DRIFT = 3
+#: Notices whose middles are at most this many words apart stand in one place.
+SAME_PLACE = 4
 
 
 def words(text: Column) -> Column:
@@ -61,7 +80,10 @@ def license_places(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     enough = F.when(F.col("phrase"), F.col("length")).otherwise(F.col("length") * COVERAGE)
     verified = spans.where((F.col("places") >= enough) & (F.col("last") - F.col("first") < 2 * F.col("length")))
-    return verified.select("doc_id", "text_hash", "label", "phrase", "first", (F.col("last") + 1).alias("last"), (F.col("places") / F.col("length")).alias("coverage"))
+    covered = verified.withColumn("coverage", F.col("places") / F.col("length"))
+    near = Window.partitionBy("doc_id", "text_hash").orderBy(F.col("first") + F.col("last")).rangeBetween(-2 * SAME_PLACE, 2 * SAME_PLACE)
+    best = covered.withColumn("best", F.max(F.when(~F.col("phrase"), F.col("coverage"))).over(near)).where(F.col("phrase") | (F.col("coverage") == F.col("best")))
+    return best.select("doc_id", "text_hash", "label", "phrase", "first", (F.col("last") + 1).alias("last"), "coverage")
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -166,6 +166,27 @@ def test_licenses_place_phrases(spark, odd, none):
     assert licenses.scan_licenses(odd).count() == len(ODD) + 2 and licenses.scan_licenses(none).count() == 0
 
 
+def test_licenses_tell_related_notices_apart(spark):
+    notice = "This program is free software; you can redistribute it and/or modify it under the terms of {} as published by the Free Software Foundation"
+    body = "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+    texts = {
+        notice.format("the GNU General Public License"): "gpl,gpl-notice",
+        notice.format("version 2 of the GNU General Public License"): "gpl,gpl-notice",
+        notice.format("the GNU Lesser General Public License"): "gpl,lgpl",
+        notice.format("the GNU Library General Public License"): "gpl,lgpl",
+        notice.format("the GNU Affero General Public License"): "agpl,gpl",
+        body: "bsd",
+        f"{body} {notice.format('the GNU Lesser General Public License')}": "bsd,gpl,lgpl",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.": "mit",
+        "The licenses for most software are designed to take away your freedom to share and change it.": "gpl-notice",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
+    # Each passage, alone, has its own label only.
+    alone = spark.createDataFrame([(label, text) for text, label in licenses.NOTICES.items()], "doc_id string, text string")
+    assert all(set(r.labels.split(",")) - {"gpl"} == {r.doc_id} for r in licenses.scan_licenses(alone).collect())
+
+
 def test_mix_reaches_targets(spark, odd, none):
     rng = random.Random(5)
     rows = [(i, " ".join(["word"] * rng.randint(1, 40)), rng.choice(["en", "en", "en", "de"]), rng.choice("aaab"), rng.choice("xy")) for i in range(2000)]
