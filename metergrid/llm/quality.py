@@ -10,13 +10,15 @@ kept apart makes the score a probability.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metergrid.llm.texts import map_texts
+from metergrid.llm.texts import map_texts, slices
 
 WORDS = 1 << 15
 WIDTH = 32
@@ -60,6 +62,53 @@ def words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (hashed >> np.uint64(49)).astype(np.int64), np.searchsorted(starts, text_ends), rates
 
 
+def neighbours(texts: list[str], index: np.ndarray) -> np.ndarray:
+    """Per word number, the sum of the random vectors of the words up to two places away in the same text."""
+    found, ends, _ = words(texts)
+    text = np.repeat(np.arange(len(texts)), np.diff(ends))
+    places = np.nonzero(index)[1].reshape(WORDS, -1)
+    total = np.zeros(WORDS * WIDTH)
+    for gap in (1, 2):
+        same = text[gap:] == text[:-gap]
+        left, right = found[:-gap][same], found[gap:][same]
+        for a, b in ((left, right), (right, left)):
+            for place in places.T:
+                total += np.bincount(a * WIDTH + place[b], index[b, place[b]], WORDS * WIDTH)
+    return total.reshape(WORDS, WIDTH)
+
+
+def word_vectors(texts: DataFrame) -> np.ndarray:
+    """The context vector of every word number over all rows of `text`, followed by its random vector."""
+    names = [f"v{i}" for i in range(WIDTH)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, total = random_vectors(), np.zeros((WORDS, WIDTH))
+        for batch in batches:
+            for part in slices(batch):
+                total += neighbours(part["text"].to_pylist(), index)
+        seen = np.flatnonzero(total.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), *map(pa.array, total[seen].T.copy())], ["word", *names])
+
+    # The entries are multiples of one half, so their sums do not depend on the order.
+    sums = texts.mapInArrow(run, ", ".join(["word int", *(f"{n} double" for n in names)])).groupBy("word").agg(*(F.sum(n).alias(n) for n in names)).toArrow()
+    context = np.zeros((WORDS, WIDTH), np.float32)
+    context[sums["word"].to_numpy()] = np.stack([sums[n].to_numpy() for n in names], 1)
+    context /= np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1e-6)
+    return np.hstack([context, random_vectors()])
+
+
+def features(texts: list[str], vectors: np.ndarray) -> np.ndarray:
+    """Pooled context vectors, the length of the pooled random vector, and surface rates."""
+    found, ends, rates = words(texts)
+    pooled = np.zeros((len(texts), 2 * WIDTH))
+    for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False)):
+        if b > a:
+            numbers, counts = np.unique(found[a:b], return_counts=True)
+            pooled[i] = counts @ vectors[numbers] / (b - a)
+    repeated = np.linalg.norm(pooled[:, WIDTH:], axis=1, keepdims=True)
+    return np.hstack([pooled[:, :WIDTH], np.log(repeated + 0.01), rates])
+
+
 @dataclass
 class Scorer:
     """Word vectors, the network's weights and its temperature."""
@@ -72,20 +121,11 @@ class Scorer:
     temperature: float = 1.0
 
     @classmethod
-    def fit(cls, texts: list[str], labels: np.ndarray, steps: int = 400) -> Scorer:
-        """Every fifth text only sets the temperature."""
-        blank = cls(np.zeros((WORDS, 2 * WIDTH), np.float32), np.zeros(0), np.ones(0), np.zeros((0, HIDDEN)), np.zeros(HIDDEN + 1))
-        found, ends, _ = words(texts)
-        index = random_vectors()
-        context = np.zeros_like(index)
-        for gap in (1, 2):
-            for a, b in ((found[:-gap], found[gap:]), (found[gap:], found[:-gap])):
-                np.add.at(context, a, index[b])
-        context /= np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1e-6)
-        blank.vectors = np.hstack([context, index])
-        x = blank.features(texts)
+    def fit(cls, vectors: np.ndarray, x: np.ndarray, labels: np.ndarray, steps: int = 400) -> Scorer:
+        """`x` has the `features` of a text per row.  Every fifth text only sets the temperature."""
+        blank = cls(vectors, np.zeros(0), np.ones(0), np.zeros((0, HIDDEN)), np.zeros(HIDDEN + 1))
         rng = np.random.default_rng(3)
-        fitted, apart = (np.arange(len(texts)) % 5 != 0), (np.arange(len(texts)) % 5 == 0)
+        fitted, apart = (np.arange(len(x)) % 5 != 0), (np.arange(len(x)) % 5 == 0)
         blank.mean, blank.scale = x[fitted].mean(0), x[fitted].std(0) + 1e-6
         blank.inner = rng.normal(0, 0.2, (x.shape[1] + 1, HIDDEN))
         blank.outer = rng.normal(0, 0.2, HIDDEN + 1)
@@ -113,38 +153,32 @@ class Scorer:
     def _logits(self, x: np.ndarray) -> np.ndarray:
         return np.hstack([np.tanh(x @ self.inner), np.ones((len(x), 1))]) @ self.outer
 
-    def features(self, texts: list[str]) -> np.ndarray:
-        """Pooled context vectors, the length of the pooled random vector, and surface rates."""
-        found, ends, rates = words(texts)
-        pooled = np.zeros((len(texts), 2 * WIDTH))
-        for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False)):
-            if b > a:
-                numbers, counts = np.unique(found[a:b], return_counts=True)
-                pooled[i] = counts @ self.vectors[numbers] / (b - a)
-        repeated = np.linalg.norm(pooled[:, WIDTH:], axis=1, keepdims=True)
-        return np.hstack([pooled[:, :WIDTH], np.log(repeated + 0.01), rates])
-
     def predict(self, texts: list[str]) -> np.ndarray:
         """The probability of label 1 for every text."""
-        x = (self.features(texts) - self.mean) / self.scale
+        x = (features(texts, self.vectors) - self.mean) / self.scale
         return 1 / (1 + np.exp(-self._logits(np.hstack([x, np.ones((len(x), 1))])) / self.temperature))
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 6000, chars: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> Scorer | float:
-    """A scorer fitted to at most about `rows` labelled texts, of each the first `chars` characters.
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 6000, id_col: str = "doc_id", text_col: str = "text") -> Scorer | float:
+    """A scorer fitted to at most about `rows` labelled texts.
 
+    The texts are read whole, inside Spark tasks; only word vectors and the features of each text are collected.
     With fewer than ten labelled texts, or one label only, it is the share of
     label 1 (one half without any), which then is every text's score.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label).cast("int").alias("_label"))
     rate = rows / max(known.count(), 1)
     chosen = known.where((F.xxhash64("_id", F.lit(11)) % 1_000_000 + 1_000_000) % 1_000_000 < rate * 1_000_000)
-    found = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select("_id", F.left(F.coalesce(text_col, F.lit("")), F.lit(chars)).alias("_text"), "_label").collect()
-    found.sort(key=lambda r: (r["_id"], r["_text"]))
-    y = np.array([r["_label"] for r in found], float)
+    text = F.coalesce(text_col, F.lit(""))
+    found = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(F.struct("_id", F.xxhash64(text).alias("_hash"), "_label").alias("key"), text.alias("text"))
+    vectors = word_vectors(found.select("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(vectors)
+    learned = map_texts(found, lambda texts: [list(features(texts, shared.value))], "features array<double>", "key").collect()
+    learned.sort(key=lambda r: r["doc_id"])
+    y = np.array([r["doc_id"]["_label"] for r in learned], float)
     if len(y) < 10 or y.min() == y.max():
         return float(y.mean()) if len(y) else 0.5
-    return Scorer.fit([r["_text"] for r in found], y)
+    return Scorer.fit(vectors, np.array([r["features"] for r in learned]), y)
 
 
 def score(docs: DataFrame, model: Scorer | float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

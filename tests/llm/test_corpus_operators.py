@@ -268,6 +268,15 @@ def test_quality_of_held_out_documents(spark, sf001, odd, none):
     assert few == 0.5 and quality.score(odd, few).count() == len(ODD) + 2 and quality.score(none, few).count() == 0
 
 
+def test_quality_learns_from_whole_texts(spark):
+    # Texts made up to differ only after their first 24,000 characters.
+    rng = random.Random(9)
+    rows = [(i, "word " * 4800 + " ".join(rng.choices(WORDS[:8] if i % 2 else WORDS[8:], k=3000)), i % 2) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train(docs, docs.select("doc_id", "quality").where("doc_id < 60"))
+    assert all(r.predicted == r.doc_id % 2 for r in quality.score(docs, model).collect())
+
+
 @pytest.mark.parametrize("name,sql", [("document_copies", queries.DOCUMENT_COPIES_SQL), ("nearest_vectors", queries.NEAREST_VECTORS_SQL)])
 def test_against_reference_sql(spark, sf0001, name, sql):
     duckdb = pytest.importorskip("duckdb")
