@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from metergrid.workspace import run_dir
 
 NONE = "(none)"
+#: Without given targets, values and combinations below this share of the tokens do not set how much of the rest is kept.
+SMALL = 0.01
 
 
 def text_form(text: Column) -> Column:
@@ -23,9 +25,15 @@ def text_form(text: Column) -> Column:
 
 
 def tempered(cells: DataFrame, dimension: str, power: float) -> DataFrame:
-    """Target shares that raise small values: present shares to a power below one, scaled to sum to one."""
-    shares = cells.groupBy(dimension).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("part"))
-    return shares.select(dimension, (F.col("part") / F.lit(shares.agg(F.sum("part")).first()[0])).alias("share"))
+    """Target shares that raise small values: present shares to a power below one, scaled to sum to one.
+
+    Values below the share `SMALL` are raised by the same factor as one of that
+    share, however rare they are.
+    """
+    share = F.try_divide(F.sum("tokens").cast("double"), F.lit(cells.agg(F.sum("tokens").cast("double")).first()[0]))
+    shares = cells.groupBy(dimension).agg(share.alias("present"))
+    parts = shares.select(dimension, (F.col("present") * F.pow(F.greatest("present", F.lit(SMALL)), F.lit(power - 1))).alias("part"))
+    return parts.select(dimension, F.try_divide("part", F.lit(parts.agg(F.sum("part")).first()[0])).alias("share"))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, sweeps: int = 50) -> DataFrame:
@@ -62,11 +70,15 @@ def mix(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Every document as `row`, with source, lang, topic, tokens, probability and sampled.
+    """Every document as `row`, with source, lang, topic, tokens, probability, sampled and kept_share.
 
     `targets` gives the shares of tokens wanted per value of source, lang and
     topic, as rows of value and `share`; by default they are the present
-    shares to `power`, which raises what is rare.  Without a topic the form of the text
+    shares to `power`, which raises what is rare.  Given targets are met exactly, so the
+    combination that is most in demand sets how much of the others is kept.  By default the
+    rarest combinations, a hundredth of the tokens together, are kept whole and set nothing.
+    `kept_share`, the same in every row, is the share of all tokens that the mix is
+    expected to keep.  Without a topic the form of the text
     stands in for it.  Nulls form a group of their own, "(none)".  Tokens are runs
     of non-blanks.  A document without any costs nothing and is always sampled.
     The draw depends on id, text and seed alone: reruns agree, and repeated
@@ -88,10 +100,14 @@ def mix(
     cells = rows.groupBy(dimensions).agg(F.sum("tokens").alias("tokens")).checkpoint()
     wanted = targets or {d: tempered(cells, d, power) for d in dimensions}
     ratio = rake(cells, wanted).withColumn("ratio", F.try_divide("fitted", F.col("tokens").cast("double")))
-    most = ratio.agg(F.max("ratio")).first()[0]
-    chances = ratio.select(*dimensions, F.coalesce(F.try_divide("ratio", F.lit(most or 0.0)), F.lit(1.0)).alias("probability"))
+    top = F.max("ratio") if targets else F.percentile("ratio", 1 - SMALL, F.col("tokens"))
+    most = ratio.agg(top).first()[0]
+    chance = F.least(F.lit(1.0), F.coalesce(F.try_divide("ratio", F.lit(most or 0.0)), F.lit(1.0)))
+    chances = ratio.select(*dimensions, "tokens", chance.alias("probability"))
+    kept = chances.agg(F.try_divide(F.sum(F.col("tokens") * F.col("probability")), F.sum("tokens"))).first()[0]
+    chances = chances.drop("tokens")
     path = run_dir(spark, "mixing")
     chances.write.parquet(path)
     # Read back, the table has a known size, by which Spark picks the join.
     found = rows.join(spark.read.schema(chances.schema).parquet(path), dimensions)
-    return found.select("row", *dimensions, "tokens", "probability", (F.col("draw") < F.col("probability")).alias("sampled"))
+    return found.select("row", *dimensions, "tokens", "probability", (F.col("draw") < F.col("probability")).alias("sampled"), F.lit(kept).cast("double").alias("kept_share"))

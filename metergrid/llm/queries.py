@@ -31,8 +31,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's chance to be in a mix with evened-out sources, languages and topics, and the draw."""
-    return mixing.mix(read_table(spark, tables_dir, "documents")).select(F.col("row.doc_id").alias("doc_id"), "source", "lang", "topic", "tokens", "probability", "sampled")
+    """Every document's chance to be in a mix with evened-out sources, languages and topics, the draw, and the share of tokens kept."""
+    return mixing.mix(read_table(spark, tables_dir, "documents")).select(F.col("row.doc_id").alias("doc_id"), "source", "lang", "topic", "tokens", "probability", "sampled", "kept_share")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

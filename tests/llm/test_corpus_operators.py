@@ -201,6 +201,14 @@ def test_mix_reaches_targets(spark, odd, none):
     assert mixing.mix(odd).count() == len(ODD) + 2 and mixing.mix(none).count() == 0
 
 
+def test_mix_keeps_its_size_beside_rare_documents(spark):
+    rows = spark.range(3000).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text", "if(id % 3 = 0, 'a', 'b') AS source", "'en' AS lang", "'x' AS topic")
+    rare = spark.range(5).selectExpr("id + 3000 AS doc_id", "'a few words' AS text", "concat('rare', id) AS source", "'en' AS lang", "'x' AS topic")
+    alone, beside = (mixing.mix(docs, topic="topic").agg(F.first("kept_share"), F.min("probability"), F.count_if(F.col("source").startswith("rare") & F.col("sampled"))).first() for docs in (rows, rows.union(rare)))
+    assert alone[0] > 0.9 and beside[2] == 5
+    assert beside[:2] == pytest.approx(alone[:2], abs=0.001)
+
+
 @pytest.mark.parametrize("percent", [60, 80, 85, 95])
 def test_similar_sets_share_a_signature(percent):
     rng, bands = np.random.default_rng(7), partenum.Bands(percent)
