@@ -22,11 +22,13 @@ QUERIES = 1024
 FIRST_DEPTH = 32
 
 
-def integer_vectors(rows: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """vec_id, v (floor(scale * x) of every component) and size; without rows that hold null or non-finite components."""
+def integer_vectors(rows: DataFrame, id_col: str, vector_col: str, scale: int, label_col: str | None = None) -> DataFrame:
+    """vec_id, v (floor(scale * x) of every component), size and, if asked for, label; without rows that hold null or non-finite components."""
     x = F.transform(vector_col, lambda c: c.cast("double"))
     odd = F.exists("x", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
-    return rows.select(F.col(id_col).alias("vec_id"), x.alias("x")).where(F.col("vec_id").isNotNull() & F.col("x").isNotNull() & ~odd).select("vec_id", F.transform("x", lambda c: F.floor(c * scale).cast("long")).alias("v"), F.size("x").alias("size"))
+    label = [F.col(label_col).alias("label")] if label_col else []
+    found = rows.select(F.col(id_col).alias("vec_id"), x.alias("x"), *label).where(F.col("vec_id").isNotNull() & F.col("x").isNotNull() & ~odd)
+    return found.select("vec_id", F.transform("x", lambda c: F.floor(c * scale).cast("long")).alias("v"), F.size("x").alias("size"), *(["label"] if label_col else []))
 
 
 def best_of_block(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
