@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metergrid.llm import exact_dedup, languages, licenses, mixing, pieces, quality, secrets, similarity_join, token_counts, vector_search
+from metergrid.llm import exact_dedup, languages, licenses, mixing, near_vectors, pieces, quality, secrets, similarity_join, token_counts, vector_search
 from metergrid.llm.samples import fold
 from metergrid.sources.tables import read_table
 
@@ -74,6 +74,11 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.encode_pieces(read_table(spark, tables_dir, "documents"), vocabulary("piece_bpe_32k.model"))
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors that nearly repeat each other, and which vector of each group stays."""
+    return near_vectors.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
 #: What `document_copies` returns, for DuckDB.
 DOCUMENT_COPIES_SQL = r"""
 WITH texts AS (
