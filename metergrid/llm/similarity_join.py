@@ -1,13 +1,15 @@
 """Exact Jaccard join of documents on word shingles.
 
 1. Every document becomes a set of hashed shingles; equal sets count as one.
-2. Sets that share a signature (`partenum`) are candidates.  Sets that share
-   several with the same partner form a family.  A family is compared in blocks
-   of bounded size, so a large group of near copies is never paired up by the
-   shuffle; candidates from different families are compared as pairs, after a
-   sketch has ruled out most of them.
-3. Blocks and pairs are compared element by element.  Of the links in a block
-   as many are kept as hold it together, and components follow from those.
+2. Sets that share a signature (`partenum`) are candidates.  Where few sets share
+   one, they are compared as pairs, after a sketch has ruled out most of them.
+3. Where many do, each set joins one block of bounded size, among the sets that
+   share its most crowded signature.  Links within blocks hold most of a large group of near
+   copies together.  Signatures whose sets are all connected are done.  In the others
+   the connected parts meet by one set each, and what is still apart after a few rounds
+   is compared as pairs.
+
+So no link is lost, and a group of near copies is never paired up as a whole.
 """
 
 from __future__ import annotations
@@ -25,10 +27,12 @@ from metergrid.llm.shingles import A, shingle_sets, spread
 from metergrid.llm.texts import slices
 from metergrid.workspace import run_dir
 
-#: Sets of one family that are compared with each other in one task step.
+#: Sets that are compared with each other in one task step.
 BLOCK = 256
-#: Signatures shared with one partner that make a family.
-CLOSE = 2
+#: Sets that share a signature and are too many to be compared as pairs at once.
+CROWD = 5
+#: Rounds in which connected parts meet by one set each, before the rest is compared as pairs.
+ROUNDS = 3
 #: Size of the filter that keeps texts without candidates out of the shuffle.
 FILTER_BITS = 1 << 25
 
@@ -80,10 +84,10 @@ def firsts(keys: list[int], sets: list[np.ndarray], met: set[int]) -> list[bool]
 
 
 def sharing(rows: DataFrame) -> DataFrame:
-    """signature, key and pivot (its smallest key) for signatures with several keys."""
+    """The distinct rows of signature and key whose signature several keys share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, pivot, told = None, 0, True
+        last, first, told = None, 0, True
         for batch in batches:
             signature, key = (batch[i].to_numpy() for i in range(2))
             if not len(key):
@@ -91,22 +95,21 @@ def sharing(rows: DataFrame) -> DataFrame:
             new = np.concatenate([[last is None or signature[0] != last[0]], signature[1:] != signature[:-1]])
             again = np.concatenate([[not new[0] and key[0] == last[1]], ~new[1:] & (key[1:] == key[:-1])])
             start = np.maximum.accumulate(np.where(new, np.arange(len(key)), -1))
-            pivots = np.where(start >= 0, key[start], pivot)
             more = ~new & ~again
             # A signature's first row is told once a second key turns up.
             owner = start[more]
             firsts = np.unique(owner[owner >= 0])
-            out = [(signature[more], key[more], pivots[more]), (signature[firsts], key[firsts], key[firsts])]
+            out = [(signature[more], key[more]), (signature[firsts], key[firsts])]
             if not told and (owner == -1).any():
-                out.append((signature[:1], np.array([pivot]), np.array([pivot])))
+                out.append((signature[:1], np.array([first])))
                 told = True
             if start[-1] >= 0:
-                told = bool(len(firsts)) and firsts[-1] == start[-1]
-            last, pivot = (signature[-1], key[-1]), pivots[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["signature", "key", "pivot"])
+                told, first = bool(len(firsts)) and firsts[-1] == start[-1], key[start[-1]]
+            last = (signature[-1], key[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["signature", "key"])
 
     ordered = rows.repartition("signature").sortWithinPartitions("signature", "key")
-    return ordered.mapInArrow(run, "signature long, key long, pivot long")
+    return ordered.mapInArrow(run, "signature long, key long")
 
 
 def ruled_in(pairs: DataFrame, percent: int) -> DataFrame:
@@ -209,31 +212,38 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col
     own = rows.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_hash")).alias("example"))
     members = stored(sharing(signed(texts, words, percent)), "candidates")
 
-    close = members.where("key != pivot").groupBy("key", "pivot").count().where(F.col("count") >= CLOSE)
-    family = stored(components(stored(close.select(F.col("key").alias("a"), F.col("pivot").alias("b")), "close")), "families")
-    family = family.unionByName(family.select(F.col("root").alias("node"), "root").distinct())
-    of = members.join(family, members["key"] == family["node"], "left").select("signature", "key", F.coalesce("root", "key").alias("family"))
-    mixed = of.groupBy("signature").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low != high").select("signature")
-    across = of.join(mixed, "signature")
-    pairs = across.alias("x").join(across.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.family") < F.col("y.family")))
-    pairs = pairs.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
     known = rows.where(F.col("sketch").isNotNull()).select("key", "n", "sketch").dropDuplicates(["key"])
-    for column, short in (("n", "n"), ("sketch", "s")):
-        for side in ("a", "b"):
-            pairs = pairs.join(known.select(F.col("key").alias(side), F.col(column).alias(f"{short}_{side}")), side)
-        # Sizes come first: they rule out many pairs before sketches are moved.
-        pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    pairs = ruled_in(pairs, percent)
-    single = pairs.select(F.xxhash64("a", "b").alias("group"), F.explode(F.array("a", "b")).alias("key"))
-
-    sizes = family.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    placed = family.join(sizes, "root").select("root", F.col("node").alias("key"), block.alias("i"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("j"))
-    blocks = placed.select(F.xxhash64("root", F.least("i", "j"), F.greatest("i", "j")).alias("group"), "key")
-    groups = stored(single.unionByName(blocks), "groups")
-
-    wanted = stored(groups.select("key").distinct().join(own, "key").select("key", "example"), "examples")
-    at = texts["doc_id"].eqNullSafe(F.col("example.doc_id")) & (texts["text_hash"] == F.col("example.text_hash"))
+
+    def similar_in_size(pairs: DataFrame) -> DataFrame:
+        """A group of two for every distinct pair a, b that sizes and sketches do not rule out."""
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        for column, short in (("n", "n"), ("sketch", "s")):
+            for side in ("a", "b"):
+                pairs = pairs.join(known.select(F.col("key").alias(side), F.col(column).alias(f"{short}_{side}")), side)
+            # Sizes come first: they rule out many pairs before sketches are moved.
+            pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+        return ruled_in(pairs, percent).select(F.xxhash64("a", "b").alias("group"), F.explode(F.array("a", "b")).alias("key"))
+
+    def all_pairs(shared: DataFrame) -> DataFrame:
+        """Pairs of sets that share a signature and are not connected."""
+        pairs = shared.alias("x").join(shared.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.root") < F.col("y.root")))
+        return similar_in_size(pairs.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")))
+
+    def meetings(shared: DataFrame, number: int) -> DataFrame:
+        """Of every signature, one set of each connected part with one of the first part.
+
+        The choice hardly depends on the signature, so the same pairs serve many signatures.
+        """
+        drawn = F.min(F.struct(F.xxhash64("key", F.lit(number)).alias("draw"), "key"))
+        parts = shared.groupBy("signature", "root").agg(drawn.alias("one"))
+        first = parts.groupBy("signature").agg(F.min(F.struct("root", "one")).alias("first"))
+        return similar_in_size(parts.join(first, "signature").where(F.col("root") != F.col("first.root")).select(F.col("one.key").alias("a"), F.col("first.one.key").alias("b")))
+
+    def blocks(shared: DataFrame) -> DataFrame:
+        """Every set in one group of about BLOCK sets that share its most crowded signature."""
+        most = shared.groupBy("key").agg(F.max(F.struct("held", "signature")).alias("most"))
+        place = F.pmod(F.xxhash64("key"), F.ceil(F.col("most.held") / BLOCK))
+        return most.select(F.xxhash64("most.signature", place).alias("group"), "key")
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,8 +251,32 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col
                 sets = [s.tobytes() for s in shingle_sets(part["text"].to_pylist(), words)]
                 yield pa.RecordBatch.from_arrays([part["key"], pa.array(sets, pa.binary())], ["key", "elements"])
 
-    sets = probably_in(texts, wanted, "text_hash", "example.text_hash").join(wanted, at).select("key", "text").mapInArrow(elements, "key long, elements binary")
-    joined = components(stored(compare(groups.join(sets, "key"), percent), "links"))
+    def links(groups: DataFrame, name: str) -> DataFrame:
+        """The links that hold each group's connected sets together."""
+        groups = stored(groups, f"groups{name}")
+        wanted = stored(groups.select("key").distinct().join(own, "key").select("key", "example"), f"examples{name}")
+        at = texts["doc_id"].eqNullSafe(F.col("example.doc_id")) & (texts["text_hash"] == F.col("example.text_hash"))
+        sets = probably_in(texts, wanted, "text_hash", "example.text_hash").join(wanted, at).select("key", "text").mapInArrow(elements, "key long, elements binary")
+        return stored(compare(groups.join(sets, "key"), percent), f"links{name}")
+
+    held = members.groupBy("signature").agg(F.count("*").alias("held"))
+    counted = stored(members.join(held, "signature").select("signature", "key", "held", F.col("key").alias("root")), "counted")
+    crowded = counted.where(F.col("held") >= CROWD)
+    found = links(all_pairs(counted.where(F.col("held") < CROWD)).unionByName(blocks(crowded)), "0")
+    joined = components(found)
+    for number in range(1, ROUNDS + 1):
+        rooted = crowded.drop("root").join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+        apart = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("signature")
+        crowded = stored(rooted.join(apart, "signature"), f"crowded{number}")
+        sizes = crowded.groupBy("signature", "root").count().groupBy("signature").agg(F.sum("count").alias("sets"), F.sum(F.col("count") ** 2).alias("joined"))
+        left, pairs = sizes.agg(F.sum("sets"), F.sum((F.col("sets") ** 2 - F.col("joined")) / 2)).first()
+        if not left:
+            break
+        last = number == ROUNDS or pairs <= CROWD * left
+        found = found.unionByName(links(all_pairs(crowded) if last else meetings(crowded, number), str(number)))
+        joined = components(found)
+        if last:
+            break
 
     named = own.join(joined, own["key"] == joined["node"], "left").select("key", "least", F.coalesce("root", "key").alias("root"))
     names = named.groupBy("root").agg(F.min("least").alias("component_id"))

@@ -221,8 +221,10 @@ def test_similar_sets_share_a_signature(percent):
             assert out + new == 0 or len(np.intersect1d(bands.signatures(first), bands.signatures(second)))
 
 
-@pytest.mark.parametrize("words,percent", [(4, 85), (5, 80), (1, 60)])
-def test_similar_documents_against_all_pairs(spark, words, percent):
+@pytest.mark.parametrize("words,percent,block,crowd", [(4, 85, 256, 5), (5, 80, 3, 2), (1, 60, 4, 3)])
+def test_similar_documents_against_all_pairs(spark, monkeypatch, words, percent, block, crowd):
+    monkeypatch.setattr(similarity_join, "BLOCK", block)
+    monkeypatch.setattr(similarity_join, "CROWD", crowd)
     rng = random.Random(6)
     texts = {}
     for family in range(12):
@@ -250,6 +252,24 @@ def test_similar_documents_against_all_pairs(spark, words, percent):
     assert found == {i: (len(sets[i]), root[i]) for i in texts}
 
 
+def test_large_groups_are_not_paired_up(spark, monkeypatch):
+    # Texts made up to differ from one another in a word or two.
+    rng = random.Random(8)
+    base = [f"{rng.choice(WORDS)}{i}" for i in range(150)]
+    rows = [(i, " ".join(f"new{i}" if j == place else w for j, w in enumerate(base))) for i in range(3000) for place in [rng.randrange(150)]]
+    compared = []
+    run = similarity_join.compare
+
+    def counting(groups, percent):
+        compared.append(groups.groupBy("group").count().agg(F.sum(F.col("count") ** 2 / 2)).first()[0])
+        return run(groups, percent)
+
+    monkeypatch.setattr(similarity_join, "compare", counting)
+    found = similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in found.collect()} == {0}
+    assert sum(filter(None, compared)) < 3000 * similarity_join.BLOCK
+
+
 def test_similar_documents_keep_whole_rows(spark, odd, none):
     kept = similarity_join.keep_one(odd)
     assert kept.columns == odd.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 6, 7]
