@@ -23,6 +23,8 @@ from metergrid.workspace import run_dir
 
 #: Bytes of text that one table may hold.
 TABLE_BYTES = 96 << 20
+#: Buckets of the first pass; beyond about this many, further passes cost less than ever smaller shuffle files.
+MOST_BUCKETS = 20_000
 
 
 def normalised(text: str | Column) -> Column:
@@ -122,10 +124,14 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tabl
 
         return _batches(settled(), schema)
 
+    # As many buckets as it takes for each to fill half a table, so that one pass settles nearly all.
+    count, held = docs.agg(F.count("*"), F.sum(4 * F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 200)).first()
+    needed = min(count, MOST_BUCKETS, -(-2 * (held or 0) // table_bytes))
     folder = run_dir(spark, "exact_dedup")
     waiting, passes = records.mapInArrow(merge_copies, fields), []
     while True:
-        dealt = waiting.repartition(F.xxhash64("key", F.lit(len(passes))))
+        number = F.xxhash64("key", F.lit(len(passes)))
+        dealt = waiting.repartition(number) if passes else waiting.repartition(max(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))), number)
         path = f"{folder}/pass={len(passes)}"
         dealt.mapInArrow(settle, fields).write.parquet(path)
         passes.append(spark.read.schema(fields).parquet(path))

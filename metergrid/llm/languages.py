@@ -69,24 +69,20 @@ class Identifier:
     margin: float = 0.1
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[str]) -> Identifier:
-        languages = sorted(set(labels))
-        of = np.array([languages.index(x) for x in labels], int)
+    def fit(cls, counts: dict[str, np.ndarray]) -> Identifier:
+        """Bit classifiers from every language's trigram counts, not calibrated yet."""
+        languages = sorted(counts)
         code = codewords(len(languages))
-        shares = np.zeros((len(languages), BUCKETS))
-        for k in range(len(languages)):
-            hashed, _ = trigrams([t for t, i in zip(texts, of, strict=True) if i == k])
-            counts = np.bincount(hashed, minlength=BUCKETS)
-            shares[k] = (counts + 0.05) / (counts.sum() + 0.05 * BUCKETS)
+        shares = np.stack([(counts[x] + 0.05) / (counts[x].sum() + 0.05 * BUCKETS) for x in languages]) if languages else np.zeros((0, BUCKETS))
         weights = np.stack([np.log(shares[bit > 0].mean(0) / shares[bit < 0].mean(0)) for bit in code.T]) if code.size else np.zeros((0, BUCKETS))
-        model = cls(languages, code, weights.astype(np.float32), *(np.full(len(weights), x) for x in (0.0, 1.0, 1.0)))
-        if code.size:
-            found, truth = model.evidence(texts), code[of]
-            ones, zeros = (np.array([f[t == side].mean() for f, t in zip(found.T, truth.T, strict=True)]) for side in (1, -1))
-            model.middle, model.spread = (ones + zeros) / 2, np.maximum((ones - zeros) / 2, 1e-6)
-            right = ((found > model.middle) == (truth > 0)).mean(0)
-            model.trust = np.maximum(2 * right - 1, 0.01)
-        return model
+        return cls(languages, code, weights.astype(np.float32), *(np.full(len(weights), x) for x in (0.0, 1.0, 1.0)))
+
+    def calibrate(self, found: np.ndarray, labels: list[str]) -> None:
+        """Sets every bit's threshold, scale and reliability by the evidence for labelled texts."""
+        truth = self.code[[self.languages.index(x) for x in labels]]
+        ones, zeros = (np.array([f[t == side].mean() for f, t in zip(found.T, truth.T, strict=True)]) for side in (1, -1))
+        self.middle, self.spread = (ones + zeros) / 2, np.maximum((ones - zeros) / 2, 1e-6)
+        self.trust = np.maximum(2 * ((found > self.middle) == (truth > 0)).mean(0) - 1, 0.01)
 
     def evidence(self, texts: list[str]) -> np.ndarray:
         """What every bit's classifier says of every text: its mean weight, one column per bit."""
@@ -112,15 +108,39 @@ class Identifier:
         return [self.languages[i] for i in loss.argmin(1)], best[:, -1], best[:, -1] - best[:, -2] < self.margin
 
 
-def train(docs: DataFrame, label: str = "lang", per_language: int = 1000, chars: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> Identifier:
-    """An identifier fitted to at most about `per_language` texts of every label.
+def count_trigrams(texts: DataFrame) -> dict[str, np.ndarray]:
+    """Trigram counts of all texts of every label, from rows of label and text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for part in slices(batch):
+                labels, found = np.array(part["label"].to_pylist(), object), part["text"].to_pylist()
+                for label in set(labels):
+                    hashed, _ = trigrams([found[i] for i in np.flatnonzero(labels == label)])
+                    counts[label] = counts.get(label, 0) + np.bincount(hashed, minlength=BUCKETS)
+        for label, held in counts.items():
+            some = np.flatnonzero(held)
+            yield pa.RecordBatch.from_arrays([pa.array([label] * len(some), pa.string()), pa.array(some), pa.array(held[some])], ["label", "bucket", "n"])
+
+    sums = texts.mapInArrow(run, "label string, bucket long, n long").groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    labels, buckets, n = (sums[c].to_numpy() for c in ("label", "bucket", "n"))
+    return {x: np.bincount(buckets[labels == x], n[labels == x], BUCKETS) for x in set(labels)}
 
-    Of a training text, which may be very long, the first `chars` characters are learned.
+
+def train(docs: DataFrame, label: str = "lang", per_language: int = 1000, id_col: str = "doc_id", text_col: str = "text") -> Identifier:
+    """An identifier fitted to at most about `per_language` texts of every label, whole as they are.
+
+    Texts stay in Spark's tasks; only counts and each text's evidence are collected.
     Rows without text or label teach nothing.
     """
     usable = docs.where(F.col(label).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    rows = even_sample(usable, label, id_col, per_language).select(F.left(text_col, F.lit(chars)), label).collect()
-    return Identifier.fit([r[0] for r in rows], [r[1] for r in rows])
+    texts = even_sample(usable, label, id_col, per_language).select(F.col(label).cast("string").alias("label"), F.col(text_col).alias("text"))
+    model = Identifier.fit(count_trigrams(texts))
+    if model.code.size:
+        rows = map_texts(texts, lambda t: [pa.array(list(model.evidence(t)), pa.list_(pa.float64()))], "found array<double>", "label").collect()
+        model.calibrate(np.array([r.found for r in rows]), [r.doc_id for r in rows])
+    return model
 
 
 def identify(docs: DataFrame, model: Identifier, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,7 +154,13 @@ def identify(docs: DataFrame, model: Identifier, id_col: str = "doc_id", text_co
 
 
 def keep_identified(docs: DataFrame, model: Identifier, text_col: str = "text") -> DataFrame:
-    """The documents, as they are, whose language is found without doubt: neither `und` nor ambiguous."""
+    """The documents, as they are, whose language is found without doubt: neither `und` nor ambiguous.
+
+    A model that has learned no language keeps every document with a letter.
+    Of equally near languages the first in the alphabet is the nearest, which is ambiguous.
+    """
+    if not model.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

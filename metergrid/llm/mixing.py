@@ -8,7 +8,9 @@ probability with which a document of that combination is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metergrid.workspace import run_dir
@@ -42,21 +44,43 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     `cells` has a row per combination with its `tokens`; each target has the
     dimension's values and their `share`.  Values without a target get nothing.  It ends when
     no sum is off by more than `tolerance` of its target, or after `sweeps`.
+
+    Each sweep reads the table that the last one wrote, with the targets as columns, so plans stay small.
     """
-    fitted = cells.withColumn("fitted", F.col("tokens").cast("double"))
-    for _ in range(sweeps):
+    path = run_dir(cells.sparkSession, "raking")
+    state = cells.withColumn("fitted", F.col("tokens").cast("double"))
+    for d, target in targets.items():
+        state = state.join(target.select(d, F.col("share").alias(f"for_{d}")), d, "left")
+    for sweep in range(sweeps):
         off = []
-        for dimension, target in targets.items():
-            sums = fitted.groupBy(dimension).agg(F.sum("fitted").alias("sum"))
-            factor = sums.join(target, dimension, "left").select(dimension, F.coalesce(F.try_divide("share", "sum"), F.lit(0.0)).alias(f"by_{dimension}"))
-            fitted = fitted.join(factor, dimension).withColumn("fitted", F.col("fitted") * F.col(f"by_{dimension}"))
-            off.append(F.max(F.when(F.col("fitted") > 0, F.abs(F.col(f"by_{dimension}") - 1))))
-        fitted = fitted.checkpoint()
-        worst = fitted.agg(F.greatest(*off)).first()[0]
-        fitted = fitted.drop(*(f"by_{d}" for d in targets))
+        for d in targets:
+            factor = F.try_divide(f"for_{d}", F.sum("fitted").over(Window.partitionBy(d)))
+            state = state.withColumn(f"by_{d}", F.coalesce(factor, F.lit(0.0))).withColumn("fitted", F.col("fitted") * F.col(f"by_{d}"))
+            off.append(F.when(F.col("fitted") > 0, F.abs(F.col(f"by_{d}") - 1)))
+        state = written(state.withColumn("off", F.greatest(*off)).drop(*(f"by_{d}" for d in targets)), f"{path}/{sweep}")
+        worst = state.agg(F.max("off")).first()[0]
+        state = state.drop("off")
         if worst is None or worst < tolerance:
             break
-    return fitted
+    return state.select(*cells.columns, "fitted")
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """The rows from a table, whose size Spark knows when it picks a join."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def common_ratio(cells: DataFrame) -> float | None:
+    """The ratio, to a hundredth of itself, that all but the share SMALL of the tokens do not exceed."""
+    counts = cells.where("ratio > 0").groupBy(F.ceil(F.log("ratio") * 100).alias("step")).agg(F.sum("tokens").alias("tokens"))
+    steps = sorted(counts.collect(), reverse=True)
+    above, total = 0, sum(r.tokens for r in steps)
+    for r in steps:
+        above += r.tokens
+        if above > SMALL * total:
+            return math.exp(r.step / 100)
+    return None
 
 
 def mix(
@@ -97,17 +121,14 @@ def mix(
         draw.alias("draw"),
     )
     dimensions = ["source", "lang", "topic"]
-    cells = rows.groupBy(dimensions).agg(F.sum("tokens").alias("tokens")).checkpoint()
-    wanted = targets or {d: tempered(cells, d, power) for d in dimensions}
-    ratio = rake(cells, wanted).withColumn("ratio", F.try_divide("fitted", F.col("tokens").cast("double")))
-    top = F.max("ratio") if targets else F.percentile("ratio", 1 - SMALL, F.col("tokens"))
-    most = ratio.agg(top).first()[0]
+    path = run_dir(spark, "mixing")
+    cells = written(rows.groupBy(dimensions).agg(F.sum("tokens").alias("tokens")), f"{path}/cells")
+    wanted = {d: written((targets[d] if targets else tempered(cells, d, power)).select(d, "share"), f"{path}/targets/{d}") for d in dimensions}
+    ratio = written(rake(cells, wanted).withColumn("ratio", F.try_divide("fitted", F.col("tokens").cast("double"))), f"{path}/ratios")
+    most = ratio.agg(F.max("ratio")).first()[0] if targets else common_ratio(ratio)
     chance = F.least(F.lit(1.0), F.coalesce(F.try_divide("ratio", F.lit(most or 0.0)), F.lit(1.0)))
     chances = ratio.select(*dimensions, "tokens", chance.alias("probability"))
     kept = chances.agg(F.try_divide(F.sum(F.col("tokens") * F.col("probability")), F.sum("tokens"))).first()[0]
     chances = chances.drop("tokens")
-    path = run_dir(spark, "mixing")
-    chances.write.parquet(path)
-    # Read back, the table has a known size, by which Spark picks the join.
-    found = rows.join(spark.read.schema(chances.schema).parquet(path), dimensions)
+    found = rows.join(written(chances, f"{path}/chances"), dimensions)
     return found.select("row", *dimensions, "tokens", "probability", (F.col("draw") < F.col("probability")).alias("sampled"), F.lit(kept).cast("double").alias("kept_share"))

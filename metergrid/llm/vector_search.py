@@ -31,20 +31,30 @@ def integer_vectors(rows: DataFrame, id_col: str, vector_col: str, scale: int, l
     return found.select("vec_id", F.transform("x", lambda c: F.floor(c * scale).cast("long")).alias("v"), F.size("x").alias("size"), *(["label"] if label_col else []))
 
 
+def exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
+    """The fastest type in which all inner products are exact."""
+    if not vectors.size:
+        return np.int64
+    most = np.abs(vectors.astype(float)).max(0) @ np.abs(queries.astype(float)).max(0)
+    return np.float32 if most < 1 << 24 else np.float64 if most < 1 << 53 else np.int64
+
+
 def best_of_block(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the query's k best vectors in a block, ties to the smaller id.
 
-    `order` has the rows sorted by each component in turn.
+    `order` has the rows sorted by each component in turn.  Query and vectors are
+    whole numbers of a type that holds their products exactly.
     """
     used = np.flatnonzero(query)
     lists = np.where(query[used, None] > 0, order[used, ::-1], order[used])
     seen = ids == own
-    best_ids, best = ids[:0], np.zeros(0, np.int64)
+    best_ids, best = ids[:0], np.zeros(0, vectors.dtype)
     read, depth = 0, FIRST_DEPTH
     while True:
-        new = np.unique(lists[:, read:depth]) if len(used) else np.arange(len(ids))
-        new = new[~seen[new]]
-        seen[new] = True
+        met = seen.copy()
+        met[lists[:, read:depth] if len(used) else slice(None)] = True
+        new = np.flatnonzero(met != seen)
+        seen = met
         best_ids, best = np.append(best_ids, ids[new]), np.append(best, vectors[new] @ query)
         top = np.lexsort((best_ids, -best))[:k]
         best_ids, best = best_ids[top], best[top]
@@ -81,9 +91,12 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int
             for i in range(len(batch)):
                 ids, components = unpack(batch["rows"][i])
                 order = np.argsort(components, axis=0, kind="stable").T
-                found = [(q, *best_of_block(v, q, ids, components, order, k)) for q, v in zip(*unpack(batch["asked"][i]), strict=True)]
+                query_ids, asked_vectors = unpack(batch["asked"][i])
+                exact = exact_type(asked_vectors, components)
+                components = components.astype(exact)
+                found = [(q, *best_of_block(v, q, ids, components, order, k)) for q, v in zip(query_ids, asked_vectors.astype(exact), strict=True)]
                 columns = [np.repeat([q for q, _, _ in found], [len(x) for _, x, _ in found]), *(np.concatenate([f[j] for f in found]) for j in (1, 2))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["query_id", "vec_id", "score"])
 
     pairs = packed.join(everywhere, ["size", "block"]).select("rows", "asked")
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")

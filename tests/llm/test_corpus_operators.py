@@ -141,11 +141,16 @@ def test_vectors_against_all_products(spark):
     assert vector_search.top_products(table.limit(0), table.limit(0)).count() == 0
 
 
-def test_copies_in_one_pass_and_in_many(spark, odd, none):
+def test_copies_in_one_pass_and_in_many(spark, odd, none, monkeypatch, tmp_path):
     once = {tuple(r) for r in exact_dedup.exact_duplicates(odd).collect()}
     assert {(r[0], r[1], r[2], r[3]) for r in once if r[2] > 1} == {(0, 0, 2, True), (1, 0, 2, False), (7, 7, 4, True), (8, 7, 4, False), (None, 7, 4, False)}
     groups = lambda size: {tuple(r) for r in exact_dedup.groups(odd, table_bytes=size).collect()}
     assert groups(1) == groups(1 << 20)
+    monkeypatch.setattr(exact_dedup, "run_dir", lambda spark, job: str(tmp_path))
+    texts = spark.range(4000).selectExpr("id AS doc_id", "repeat(string(id), 100) AS text")
+    assert exact_dedup.groups(texts, table_bytes=1 << 18).count() == 4000
+    assert [p.name for p in tmp_path.iterdir()] == ["pass=0"]
+    monkeypatch.undo()
     kept = exact_dedup.keep_first(odd)
     assert kept.columns == odd.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4, 5, 6, 7, 9]
     assert exact_dedup.keep_first(none).count() == exact_dedup.exact_duplicates(none).count() == 0
@@ -201,6 +206,15 @@ def test_mix_reaches_targets(spark, odd, none):
     assert mixing.mix(odd).count() == len(ODD) + 2 and mixing.mix(none).count() == 0
 
 
+def test_mix_plans_stay_small(spark, monkeypatch):
+    cells = spark.createDataFrame([("a", "en", "x", 5), ("b", "de", "y", 7)], "source string, lang string, topic string, tokens long")
+    targets = {d: cells.select(d, F.lit(0.5).alias("share")) for d in ("source", "lang", "topic")}
+    written, plans = mixing.written, []
+    monkeypatch.setattr(mixing, "written", lambda rows, path: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or written(rows, path))
+    mixing.rake(cells, targets)
+    assert max(p.count("Join") for p in plans) == 3 and max(p.count("Window") for p in plans) <= 6
+
+
 def test_mix_keeps_its_size_beside_rare_documents(spark):
     rows = spark.range(3000).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text", "if(id % 3 = 0, 'a', 'b') AS source", "'en' AS lang", "'x' AS topic")
     rare = spark.range(5).selectExpr("id + 3000 AS doc_id", "'a few words' AS text", "concat('rare', id) AS source", "'en' AS lang", "'x' AS topic")
@@ -285,6 +299,17 @@ def test_languages_of_held_out_documents(spark, sf001, odd, none):
         rows = {r.doc_id: r for r in languages.identify(odd, model).collect()}
         assert rows[0].lang_pred == rows[5].lang_pred == "und" and rows[0].score == 0
     assert languages.keep_identified(odd, languages.train(odd)).columns == odd.columns
+    unlabelled = languages.train(odd.limit(0))
+    assert [r.doc_id for r in languages.keep_identified(odd, unlabelled).where("doc_id < 6").collect()] == [3, 4]
+
+
+def test_languages_learn_from_whole_texts(spark):
+    # Texts made up to differ only after their first 24,000 characters.
+    rng = random.Random(9)
+    rows = [(i, "word " * 4800 + " ".join(rng.choices(WORDS[:8] if i % 2 else WORDS[8:], k=3000)), "ab"[i % 2]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = languages.identify(docs, languages.train(docs.where("doc_id < 30"))).where("doc_id >= 30").collect()
+    assert all(r.lang_pred == "ab"[r.doc_id % 2] for r in found)
 
 
 def test_quality_of_held_out_documents(spark, sf001, odd, none):
