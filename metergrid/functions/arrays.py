@@ -36,3 +36,10 @@ def values_from_label_map(label_map: Column, labels: list[str]) -> Column:
     """Dense array from a map of ``HH:mm`` label to value, in grid order; other keys are ignored."""
     grid = F.array(*[F.lit(label) for label in labels])
     return F.transform(grid, lambda k: F.try_element_at(label_map, k))
+
+
+def median_of(values: Column) -> Column:
+    """Median of the elements, the mean of the middle two for an even count; NULL when there are none."""
+    ordered, n = F.array_sort(values), F.size(values)
+    middle = lambda i: F.try_element_at(ordered, F.greatest(F.lit(1), F.floor(i)).cast("int"))
+    return (middle((n + 1) / 2) + middle((n + 2) / 2)) / 2

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,12 +76,36 @@ def centre_table(assigned: DataFrame, centres: list[list[float]]) -> DataFrame:
     )
 
 
+def mean_silhouette(assigned: DataFrame, features: str = "values") -> float | None:
+    """Mean silhouette of points with their ``cluster``, by squared Euclidean distance; None without points.
+
+    A point's mean squared distance to a cluster's points follows from the
+    cluster's size, mean and spread, so no two points are compared.
+    """
+    norm = F.aggregate(features, F.lit(0.0), lambda acc, x: acc + x * x)
+    sums = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), Summarizer.mean(array_to_vector(F.col(features))).alias("mean"), F.avg(norm).alias("norm"))
+    clusters = sums.collect()
+    if not clusters:
+        return None
+    means = [list(map(float, r["mean"])) for r in clusters]
+    spreads = F.array(*[F.lit(max(0.0, float(r["norm"]) - sum(x * x for x in m))) for r, m in zip(clusters, means)])
+    sizes = F.array(*[F.lit(float(r["n"])) for r in clusters])
+    own = F.array_position(F.array(*[F.lit(r["cluster"]) for r in clusters]), F.col("cluster")).cast("int")
+    far = assigned.select(own.alias("own"), F.zip_with(squared_distances(F.col(features), means), spreads, lambda d, s: d + s).alias("far"))
+    n = F.element_at(sizes, F.col("own"))
+    a = F.when(n > 1, F.element_at("far", F.col("own")) * n / (n - 1))
+    b = F.array_min(F.filter("far", lambda x, i: i + 1 != F.col("own")))
+    score = F.coalesce(F.try_divide(b - a, F.when(a.isNotNull() & b.isNotNull(), F.greatest(a, b))), F.lit(0.0))
+    return far.agg(F.avg(score)).first()[0]
+
+
 __all__ = [
     "assign_to_centres",
     "centre_table",
     "cluster_distribution",
     "clustering_cost",
     "kmeans_fit",
+    "mean_silhouette",
     "model_centres",
     "squared_distances",
 ]

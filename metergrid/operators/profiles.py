@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metergrid.functions.arrays import fold_mean, fold_sum, present_count, values_from_entries
+from metergrid.functions.arrays import fold_mean, fold_sum, median_of, present_count, values_from_entries
 from metergrid.functions.slots import slots_per_day
 from metergrid.operators.cells import latest_reading
 
@@ -180,3 +180,49 @@ def slot_coverage(cells: DataFrame, slot_minutes: int = 10) -> DataFrame:
         F.col("filled_slots").cast("bigint").alias("filled_slots"),
         (F.col("filled_slots") / (span * F.lit(n))).alias("coverage"),
     )
+
+
+def fill_short_gaps(cells: DataFrame, longest: int = 6, slot_minutes: int = 10) -> DataFrame:
+    """Profiles whose short gaps are filled: sensor, day, values, observed and filled.
+
+    A run of up to ``longest`` empty slots between two values takes the straight
+    line between them, also across midnight; longer gaps stay NULL.  observed and filled count
+    the slots with a reading and the slots filled.  One exchange by sensor
+    serves the search for gaps and the gathering of days.
+    """
+    per_day = slots_per_day(slot_minutes)
+    start = F.lit("1970-01-01").cast("date")
+    place = F.datediff("day", start) * per_day + F.col("slot")
+    w = Window.partitionBy("sensor").orderBy("place")
+    placed = by_sensor(cells).select("sensor", place.alias("place"), "value").select(
+        "*", (F.lead("place").over(w) - F.col("place")).alias("step"), (F.lead("value").over(w) - F.col("value")).alias("rise")
+    )
+    gap = F.when(F.col("step").between(2, longest + 1), F.sequence(F.lit(1), F.col("step") - 1)).otherwise(F.array().cast("array<int>"))
+    line = F.transform(gap, lambda i: F.struct((F.col("place") + i).alias("place"), (F.col("value") + F.col("rise") * i / F.col("step")).alias("value"), F.lit(1).alias("filled")))
+    own = F.array(F.struct("place", "value", F.lit(0).alias("filled")))
+    every = placed.select("sensor", F.inline(F.concat(own, line)))
+    days = every.select("sensor", F.date_add(start, F.floor(F.col("place") / per_day).cast("int")).alias("day"), F.pmod("place", F.lit(per_day)).alias("slot"), "value", "filled")
+    return days.groupBy("sensor", "day").agg(
+        values_from_entries(F.collect_list(F.struct("slot", "value")), per_day).alias("values"),
+        F.sum(1 - F.col("filled")).cast("int").alias("observed"),
+        F.sum("filled").cast("int").alias("filled"),
+    )
+
+
+def unusual_days(cells: DataFrame, times: float = 3.0) -> DataFrame:
+    """How far each day lies from its meter's usual shape: sensor, day, n, deviation, usual and unusual.
+
+    A slot's typical value is the median over the meter's days of the same weekday.  deviation is the
+    mean distance of a day's values from it; usual is the median deviation
+    of the meter's days, and a day is unusual beyond ``times`` that.  All groups are
+    within one sensor and bounded by the calendar, so one exchange serves them.
+    """
+    week = by_sensor(cells).groupBy("sensor", F.dayofweek("day").alias("weekday"), "slot").agg(F.collect_list(F.struct("day", "value")).alias("days"))
+    typical = median_of(F.transform("days", lambda d: d["value"]))
+    apart = week.select("sensor", "slot", typical.alias("typical"), F.explode("days").alias("d"))
+    apart = apart.select("sensor", "slot", F.col("d.day").alias("day"), F.abs(F.col("d.value") - F.col("typical")).alias("distance"))
+    distances = F.transform(F.array_sort(F.collect_list(F.struct("slot", "distance"))), lambda e: e["distance"])
+    days = apart.groupBy("sensor", "day").agg(distances.alias("v")).select("sensor", "day", F.size("v").alias("n"), fold_mean(F.col("v")).alias("deviation"))
+    sensors = days.groupBy("sensor").agg(F.collect_list(F.struct("day", "n", "deviation")).alias("days"))
+    usual = median_of(F.transform("days", lambda d: d["deviation"])).alias("usual")
+    return sensors.select("sensor", usual, F.inline("days")).select("sensor", "day", "n", "deviation", "usual", (F.col("deviation") > times * F.col("usual")).alias("unusual"))

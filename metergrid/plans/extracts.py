@@ -125,3 +125,19 @@ def cluster_day_shapes(
     K.cluster_distribution(assigned).write.parquet(f"{out_dir}/distribution")
     points.unpersist()
     return assigned.select("sensor", "day", "cluster")
+
+
+def choose_cluster_count(spark: SparkSession, tables_dir: str, counts: range = range(2, 11), max_iter: int = 10, seed: int = 10) -> DataFrame:
+    """k-means results for several numbers of clusters; the one with the greatest mean silhouette is chosen.
+
+    One row per k: centres, cost (summed squared distance to the nearest centre), silhouette and
+    chosen, true for the smallest k on ties.  Without points there are no rows.
+    """
+    points = PL.complete_profile_points(profile_lines(spark, tables_dir)).checkpoint()
+    found = []
+    for k in counts if not points.isEmpty() else ():
+        centres = K.model_centres(K.kmeans_fit(points, k, max_iter, seed))
+        assigned = K.assign_to_centres(points, centres)
+        found.append((k, centres, K.clustering_cost(assigned).first()["cost"], K.mean_silhouette(assigned)))
+    best = max(found, key=lambda r: (r[3], -r[0]), default=None)
+    return spark.createDataFrame([(*r, r is best) for r in found], "k int, centres array<array<double>>, cost double, silhouette double, chosen boolean")

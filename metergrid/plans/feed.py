@@ -145,3 +145,13 @@ def sensor_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gateway_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per gateway and arrival day: readings, median, 95th percentile and maximum delivery lag, late readings."""
     return Q.gateway_delivery_lag(readings(spark, tables_dir))
+
+
+def fill_short_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily profiles in which gaps of up to an hour are filled on the line between their neighbours."""
+    return P.fill_short_gaps(C.latest_reading(readings(spark, tables_dir)))
+
+
+def unusual_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a meter departs from its own usual weekday shape."""
+    return P.unusual_days(C.latest_reading(readings(spark, tables_dir)))

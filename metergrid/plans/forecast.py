@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from metergrid.operators import splits as SP
 from metergrid.operators import store as S
 from metergrid.sources import labelled_lines as LL
 from metergrid.sources.csv_out import write_prediction_lines
+from metergrid.sources.profile_lines import latest_line_per_day
 from metergrid.sources.tables import labelled_lines, readings, stored_days
 from metergrid.workspace import run_dir
 
@@ -123,3 +126,27 @@ def store_to_forecast(spark: SparkSession, tables_dir: str, replica: int = 1, ch
     rows = RF.as_training(SP.random_split(labelled, 0.7, SEED)).checkpoint(eager=True)
     scored, _ = _score(rows.where(F.col("part") == "train"), rows.where(F.col("part") == "test"), trees=100, depth=10, bins=32, seed=SEED)
     return scored.select("sensor", "day", F.col("label").alias("actual"), "prediction")
+
+
+def backtest_forecast(spark: SparkSession, tables_dir: str, folds: int = 3, out_dir: str | None = None) -> DataFrame:
+    """Forecasts of the last weeks, each from a forest that knew only earlier days, beside the day's own mean.
+
+    Fold 1 is the latest week with labelled days.  Returns sensor, day, fold, actual, same_as_today and
+    forecast.  The errors of both per fold are written to ``<out_dir>/errors``.  A
+    fold without earlier days gives no rows.
+    """
+    out_dir = out_dir or run_dir(spark, "backtest_forecast")
+    rows = RF.as_training(latest_line_per_day(LL.training_rows(labelled_lines(spark, tables_dir)))).checkpoint()
+    last = rows.agg(F.max("day")).first()[0]
+    tested = rows.withColumn("fold", F.lit(0)).withColumn("prediction", F.lit(0.0)).limit(0)
+    for fold in range(1, folds + 1) if last else ():
+        start = last - dt.timedelta(days=7 * fold - 1)
+        week = rows.where(F.col("day").between(start, start + dt.timedelta(days=6))).withColumn("fold", F.lit(fold))
+        scored, model = _score(rows.where(F.col("day") < start), week, trees=100, depth=10, bins=32, seed=SEED)
+        if model is not None:
+            tested = tested.unionByName(scored)
+    tested.select("sensor", "day", "fold", F.col("label").alias("actual"), fold_mean(F.col("values")).alias("same_as_today"), F.col("prediction").alias("forecast")).write.parquet(f"{out_dir}/forecasts")
+    found = spark.read.parquet(f"{out_dir}/forecasts")
+    error = lambda c: F.sqrt(F.avg((F.col(c) - F.col("actual")) ** 2)).alias(f"{c}_rmse")
+    found.groupBy("fold").agg(F.count("*").alias("days"), error("forecast"), error("same_as_today")).write.parquet(f"{out_dir}/errors")
+    return found

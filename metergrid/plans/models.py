@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ FOREST_MTRY = [2, 73, 144]
 NET_SIZES = [1, 3, 5]
 NET_DECAYS = [0.0, 1e-4, 0.1]
 RESAMPLES = 25
+#: Fewest rows of a leaf, and about how many leaves a refitted tree may have.
+MIN_LEAF, MOST_LEAVES = 5, 10_000
 
 
 @dataclass
@@ -62,7 +65,7 @@ def _restore(col: F.Column, ranges) -> F.Column:
 
 def tune_forest(
     train: DataFrame, trees: int = FOREST_TREES, mtry: list[int] = FOREST_MTRY, resamples: int = RESAMPLES, seed: int = SEED
-) -> tuple[list[dict], DataFrame]:
+) -> tuple[list[dict], RandomForestRegressionModel]:
     """Bootstrap-tune the features tried per split of a forest; returns (table, refitted forest).
 
     The table has one dict per candidate: means over the resamples of the errors on
@@ -79,15 +82,17 @@ def tune_forest(
     best = min(table, key=lambda t: (t["rmse"] is None, t["rmse"] or 0.0, t["candidate"]))
     for t in table:
         t["chosen"] = t is best
-    every = res.rows.select(F.lit(0).alias("resample"), "idx", F.lit(1.0).alias("w"))
-    return table, B.grow_forests(res.rows, every, res.n, [best["candidate"]], trees, seed)
+    # All rows are summed into histograms by Spark; leaves grow with them, so that the forest stays of bounded size.
+    leaf = max(MIN_LEAF, res.n // MOST_LEAVES)
+    forest = RF.forest_fit(RF.as_training(train), trees=trees, depth=30, bins=128, seed=seed, feature_subset=str(best["candidate"]), min_instances=leaf)
+    return table, forest
 
 
 def tuned_forest_predictions(data: SplitData, scaled: bool) -> DataFrame:
     """sensor, day, prediction of the tuned forest on the test rows, in original units."""
     train, test = (_scaled(data.train, data.ranges), _scaled(data.test, data.ranges)) if scaled else (data.train, data.test)
     _, forest = tune_forest(train)
-    pred = B.score(forest, test.withColumn("resample", F.lit(0)), test.count(), ["sensor", "day"]).select("sensor", "day", "prediction")
+    pred = RF.forest_predict(forest, RF.as_training(test)).select("sensor", "day", "prediction")
     if scaled:
         pred = pred.withColumn("prediction", _restore(F.col("prediction"), data.ranges))
     return pred
@@ -192,14 +197,14 @@ def compare_forecast_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bootstrap_tune(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bootstrap scores of the 500-tree forest for each features-per-split candidate; the best is refitted.
 
-    The refitted forest is saved as a table of trees under ``out_dir`` (a fresh run folder by default).
+    The refitted forest is saved under ``out_dir`` (a fresh run folder by default).
     """
     from metergrid.workspace import run_dir
 
     out_dir = out_dir or run_dir(spark, "bootstrap_tune")
     rows = LL.training_rows(labelled_lines(spark, tables_dir)).select("sensor", "day", "values", "label")
     table, forest = tune_forest(rows)
-    forest.drop("resample").write.parquet(f"{out_dir}/chosen_forest")
+    forest.write().save(f"{out_dir}/chosen_forest")
     return spark.createDataFrame(
         [(t["candidate"], t["rmse"], t["mae"], t["rsquared"], t["chosen"]) for t in table],
         "mtry int, rmse double, mae double, rsquared double, chosen boolean",

@@ -11,13 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metergrid.functions.parsing import field, parse_date, parse_decimal, split_fields
+from metergrid.sources.text_files import unescaped
 
 WIDTH = 144
 
 
 def sensor_from_path(file_name: str = "file_name") -> F.Column:
-    """The meter that the file's folder names: ``labels/DG1/part-00000`` and ``labels/sensor=DG1/part-00000`` give ``DG1``."""
-    return F.regexp_extract(F.col(file_name), r"(?:^|/)(?:sensor=)?([^/]+)/[^/]*$", 1)
+    """The meter that the file's folder names: ``labels/DG1/part-00000`` and ``labels/sensor=DG1/part-00000`` give ``DG1``.
+
+    Signs that a folder ``sensor=`` has escaped are restored.
+    """
+    written = F.regexp_extract(F.col(file_name), r"(?:^|/)sensor=([^/]+)/[^/]*$", 1)
+    return F.when(written != "", unescaped(written)).otherwise(F.regexp_extract(F.col(file_name), r"(?:^|/)([^/]+)/[^/]*$", 1))
 
 
 def read_labelled_csv(lines: DataFrame, width: int = WIDTH) -> DataFrame:

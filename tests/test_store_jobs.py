@@ -39,7 +39,7 @@ def test_tuning_scores_every_candidate_and_marks_the_best(spark, sf001):
     best = min(table, key=lambda t: t["rmse"])
     assert best["chosen"]
     assert all(t["rmse"] >= 0 and 0 <= t["rsquared"] <= 1 and t["mae"] >= 0 for t in table)
-    assert {(r["mtry"], r["tree"]) for r in forest.collect()} == {(best["candidate"], t) for t in range(5)}
+    assert forest.getNumTrees == 5 and forest.getFeatureSubsetStrategy() == str(best["candidate"])
     assert data.train.join(data.test, ["sensor", "day"]).count() == 0
     assert data.train.count() + data.test.count() == data.train.unionByName(data.test).select("sensor", "day").distinct().count()
     assert data.test.where(F.col("bin").isNull()).count() == 0
