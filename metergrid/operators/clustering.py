@@ -25,7 +25,9 @@ def squared_distances(points: F.Column, centres: list[list[float]]) -> F.Column:
 
 
 def assign_to_centres(points: DataFrame, centres: list[list[float]], features: str = "values") -> DataFrame:
-    """Add cluster (nearest centre, lowest number on ties) and distance (Euclidean) to each point."""
+    """Add cluster (nearest centre, lowest number on ties) and distance (Euclidean) to each point; no rows without centres."""
+    if not centres:
+        return points.limit(0).select("*", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     d2 = squared_distances(F.col(features), centres)
     with_d = points.withColumn("_d2", d2)
     best = F.array_min("_d2")
@@ -54,13 +56,15 @@ def cluster_distribution(assigned: DataFrame) -> DataFrame:
 
 
 def kmeans_fit(points: DataFrame, k: int = 5, max_iter: int = 10, seed: int = 10, features: str = "values"):
-    """Fit k-means (Euclidean, k-means|| initialisation) to array features; returns the model."""
+    """Fit k-means (Euclidean, k-means|| initialisation) to array features; returns the model, or None without points."""
+    if points.isEmpty():
+        return None
     data = points.select(array_to_vector(F.col(features)).alias("features"))
     return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", distanceMeasure="euclidean").fit(data)
 
 
 def model_centres(model) -> list[list[float]]:
-    return [list(map(float, c)) for c in model.clusterCenters()]
+    return [list(map(float, c)) for c in model.clusterCenters()] if model else []
 
 
 def centre_table(assigned: DataFrame, centres: list[list[float]]) -> DataFrame:

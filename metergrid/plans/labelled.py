@@ -38,6 +38,8 @@ def minmax_scale(spark: SparkSession, tables_dir: str, train_max_line: int = 21)
     """Every training row scaled by the range of the rows with line_no up to ``train_max_line``."""
     rows = training_rows(spark, tables_dir)
     ranges = M.collect_ranges(M.column_ranges(rows.where(F.col("line_no") <= train_max_line)))
+    if not ranges[0]:
+        return rows.limit(0).select("sensor", "day", F.col("values").alias("features"), F.col("label").alias("label_scaled"))
     return M.minmax_scale(rows, ranges).select("sensor", "day", "features", "label_scaled")
 
 

@@ -168,9 +168,16 @@ def _actual(data: SplitData) -> DataFrame:
     return data.test.select("sensor", "day", F.col("label").alias("actual"))
 
 
+def _unscored(data: SplitData, *models: str) -> DataFrame:
+    """What a comparison returns when there is nothing to learn from: no prediction for any test day."""
+    return _actual(data).select("*", *(F.lit(None).cast("double").alias(m) for m in models))
+
+
 def forest_tuned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tuned 500-tree forests on raw and on scaled profiles: sensor, day, actual, forest_raw, forest_scaled."""
     data = split_training_rows(spark, tables_dir)
+    if not data.ranges[0]:
+        return _unscored(data, "forest_raw", "forest_scaled")
     preds = {"forest_raw": tuned_forest_predictions(data, False), "forest_scaled": tuned_forest_predictions(data, True)}
     return compare_predictions(_actual(data), preds, with_errors=False)
 
@@ -178,6 +185,8 @@ def forest_tuned(spark: SparkSession, tables_dir: str) -> DataFrame:
 def neural_net_regress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tuned nets on raw and on scaled profiles: sensor, day, actual, net_raw, net_scaled."""
     data = split_training_rows(spark, tables_dir)
+    if not data.ranges[0]:
+        return _unscored(data, "net_raw", "net_scaled")
     preds = {"net_raw": tuned_net_predictions(data, False), "net_scaled": tuned_net_predictions(data, True)}
     return compare_predictions(_actual(data), preds, with_errors=False)
 
@@ -185,6 +194,8 @@ def neural_net_regress(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_forecast_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net and forest, raw and scaled, side by side on the test days."""
     data = split_training_rows(spark, tables_dir)
+    if not data.ranges[0]:
+        return _unscored(data, "net_raw", "net_scaled", "forest_raw", "forest_scaled")
     preds = {
         "net_raw": tuned_net_predictions(data, False),
         "net_scaled": tuned_net_predictions(data, True),
@@ -214,6 +225,8 @@ def bootstrap_tune(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def compare_models_quick(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test days with the training-mean baseline, a 100-tree forest and a small scaled net, each with its error."""
     data = split_training_rows(spark, tables_dir)
+    if not data.ranges[0]:
+        return _unscored(data, "training_mean", "forest", "net_scaled", "training_mean_error", "forest_error", "net_scaled_error")
     mean_label = data.train.agg(F.avg("label")).first()[0]
     baseline = data.test.select("sensor", "day", F.lit(mean_label).alias("prediction"))
     forest = RF.forest_fit(RF.as_training(data.train), trees=100, depth=10, bins=32, seed=SEED)
