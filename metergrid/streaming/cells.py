@@ -1,10 +1,9 @@
-"""Streaming latest value per cell, and streaming daily slot counts and means.
+"""The latest value of every cell, kept up to date while readings stream in.
 
-Both keep their per-key state in Spark's state store.  The latest value of a
-slot is ``max(struct(reading_id, value))``, so a correction that arrives days
-later still replaces the earlier value and a repeated delivery changes
-nothing; the aggregate combines rows within each task before the state
-shuffle, so a hot meter does not pile up in one task.
+Each micro-batch is reduced to one row per sensor, day and slot and appended to an
+ordinary Parquet table.  Readers take, per cell, the row with the greatest
+reading_id.  So a correction counts however late it arrives, a batch that runs again after a
+failure changes nothing, and the stream keeps no state but its progress.
 """
 
 from __future__ import annotations
@@ -13,97 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metergrid.functions.arrays import fold_sum
-from metergrid.functions.slots import slot_of, slots_per_day
-from metergrid.sources.changelog import UpsertLog
-from metergrid.streaming.feed import date_from_seconds, day_start_seconds, event_instant, start_with_state_partitions
+from metergrid.operators.cells import latest_reading
+from metergrid.operators.profiles import daily_mean
 
-CELL_KEYS = ["sensor", "day", "slot"]
-DAY_KEYS = ["sensor", "day"]
+CELLS = "sensor string, day date, slot int, value double, reading_id bigint"
 
 
-def latest_cells(feed: DataFrame, slot_minutes: int = 10) -> DataFrame:
-    """Streaming aggregate: per sensor, day and slot the value with the greatest reading_id.
+def stream_latest_cells(spark: SparkSession, feed: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Appends each micro-batch's latest values to the table at ``<root>/cells``; progress is kept at ``<root>/checkpoint``."""
+    # An empty append, so that readers find the table before the first batch.
+    spark.createDataFrame([], CELLS).write.mode("append").parquet(f"{root}/cells")
 
-    Late rows of any age apply, so cell state is kept for every cell seen.
-    """
-    winner = F.max(F.struct("reading_id", "value"))
-    return (
-        feed.where(F.col("value").isNotNull())
-        .select("sensor", F.to_date("ts").alias("day"), slot_of("ts", slot_minutes).alias("slot"), "reading_id", "value")
-        .groupBy(*CELL_KEYS)
-        .agg(winner.alias("w"))
-        .select(*CELL_KEYS, F.col("w.value").alias("value"), F.col("w.reading_id").alias("reading_id"))
-    )
+    def append(batch: DataFrame, epoch: int) -> None:
+        latest_reading(batch).write.mode("append").parquet(f"{root}/cells")
 
-
-def daily_slot_means(feed: DataFrame, lateness_days: int = 5, slot_minutes: int = 10) -> DataFrame:
-    """Streaming aggregate: per sensor and day, slots with a value (n) and their mean.
-
-    The state of a sensor-day is one latest ``(reading_id, value)`` per slot,
-    so it is bounded by the slots of a day.  The watermark on the day's start
-    lets rows arrive up to ``lateness_days`` after their day ends, then drops
-    the day's state.
-    """
-    n_slots = slots_per_day(slot_minutes)
-    rows = (
-        feed.where(F.col("value").isNotNull())
-        .withColumn("day_start", event_instant(day_start_seconds("ts")))
-        .withColumn("slot", slot_of("ts", slot_minutes))
-        .withWatermark("day_start", f"{lateness_days + 2} days")
-    )
-    # One latest-value aggregate per slot; rows of other slots have a NULL
-    # ordering and are skipped.  Buffers are fixed-width, so this stays a hash aggregate.
-    per_slot = [
-        F.max_by(F.when(F.col("slot") == i, F.col("value")), F.when(F.col("slot") == i, F.col("reading_id"))).alias(f"s{i}")
-        for i in range(n_slots)
-    ]
-    agg = rows.groupBy("sensor", "day_start").agg(*per_slot)
-    values = F.filter(F.array(*[F.col(f"s{i}") for i in range(n_slots)]), lambda x: x.isNotNull())
-    return agg.select(
-        "sensor",
-        date_from_seconds(F.unix_seconds("day_start")).alias("day"),
-        F.size(values).cast("int").alias("n"),
-        (fold_sum(values) / F.size(values)).alias("day_mean"),
-    )
-
-
-def run_upsert_stream(
-    result: DataFrame, table_root: str, keys: list[str], checkpoint: str, available_now: bool = True, state_partitions: int | None = None
-) -> StreamingQuery:
-    """Start ``result`` in update mode, writing each micro-batch's changed keys into an upsert table."""
-    spark = result.sparkSession
-    table = UpsertLog(spark, table_root, keys)
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        table.write_batch(batch, epoch)
-
-    writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return start_with_state_partitions(writer, spark, state_partitions)
-
-
-def stream_latest_cells(
-    spark: SparkSession, feed: DataFrame, root: str, available_now: bool = True, state_partitions: int | None = None
-) -> StreamingQuery:
-    """Keep the latest value of every cell in the upsert table at ``<root>/table``."""
-    return run_upsert_stream(latest_cells(feed), f"{root}/table", CELL_KEYS, f"{root}/checkpoint", available_now, state_partitions)
-
-
-def stream_daily_means(
-    spark: SparkSession, feed: DataFrame, root: str, lateness_days: int = 5, available_now: bool = True, state_partitions: int | None = None
-) -> StreamingQuery:
-    """Keep per sensor-day slot counts and means in the upsert table at ``<root>/table``."""
-    return run_upsert_stream(
-        daily_slot_means(feed, lateness_days), f"{root}/table", DAY_KEYS, f"{root}/checkpoint", available_now, state_partitions
-    )
+    writer = feed.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(append)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def read_latest_cells(spark: SparkSession, root: str) -> DataFrame:
-    schema = "sensor string, day date, slot int, value double, reading_id bigint"
-    return UpsertLog(spark, f"{root}/table", CELL_KEYS).read(schema).select("sensor", "day", "slot", "value", "reading_id")
+    """sensor, day, slot, value and reading_id: the latest value of every cell so far."""
+    cells = spark.read.schema(CELLS).parquet(f"{root}/cells").groupBy("sensor", "day", "slot")
+    return cells.agg(F.max_by("value", "reading_id").alias("value"), F.max("reading_id").alias("reading_id"))
 
 
 def read_daily_means(spark: SparkSession, root: str) -> DataFrame:
-    schema = "sensor string, day date, n int, day_mean double"
-    return UpsertLog(spark, f"{root}/table", DAY_KEYS).read(schema).select("sensor", "day", "n", "day_mean")
+    """sensor, day, n and day_mean of the latest values so far."""
+    return daily_mean(read_latest_cells(spark, root)).select("sensor", "day", "n", "day_mean")

@@ -29,12 +29,6 @@ def event_instant(seconds: Column) -> Column:
     return F.timestamp_seconds(seconds)
 
 
-def day_start_seconds(ts: Column | str) -> Column:
-    """Seconds at the start of the wall-clock day of ``ts``."""
-    s = ntz_seconds(ts)
-    return s - F.pmod(s, F.lit(86400))
-
-
 def ntz_from_seconds(seconds: Column) -> Column:
     """``timestamp_ntz`` of whole seconds since the epoch, independent of the session time zone."""
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
@@ -45,11 +39,6 @@ def ntz_from_seconds(seconds: Column) -> Column:
     )
 
 
-def date_from_seconds(seconds: Column) -> Column:
-    """Calendar date of whole seconds since the epoch."""
-    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
-
-
 def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None):
     """Start a streaming query whose stateful operators use ``state_partitions`` partitions.
 
