@@ -1,13 +1,14 @@
 """Exact Jaccard join of documents on word shingles.
 
 1. Every document becomes a set of hashed shingles; equal sets count as one.
-2. Sets that share a signature (`partenum`) are candidates.  Where few sets share
-   one, they are compared as pairs, after a sketch has ruled out most of them.
-3. Where many do, each set joins one block of bounded size, among the sets that
-   share its most crowded signature.  Links within blocks hold most of a large group of near
-   copies together.  Signatures whose sets are all connected are done.  In the others
-   the connected parts meet by one set each, and what is still apart after a few rounds
-   is compared as pairs.
+2. Sets that share a signature (`partenum`) are candidates.  Where many sets share
+   one, each joins one block of bounded size, among the sets that share its most
+   crowded signature.  Links within blocks hold most of a large group of near
+   copies together.
+3. Signatures whose sets are all connected are done.  Where few sets share one of the
+   others, they are compared as pairs, after a sketch has ruled out most of them.  Where many
+   do, the connected parts meet by one set each, and what is still apart after a few
+   rounds is compared as pairs.
 
 So no link is lost, and a group of near copies is never paired up as a whole.
 """
@@ -31,8 +32,8 @@ from metergrid.workspace import run_dir
 BLOCK = 256
 #: Sets that share a signature and are too many to be compared as pairs at once.
 CROWD = 5
-#: Rounds in which connected parts meet by one set each, before the rest is compared as pairs.
-ROUNDS = 3
+#: Rounds of comparing what is still apart: connected parts meet by one set each in all but the last, which compares the rest as pairs.
+ROUNDS = 2
 #: Size of the filter that keeps texts without candidates out of the shuffle.
 FILTER_BITS = 1 << 25
 
@@ -229,6 +230,23 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col
         pairs = shared.alias("x").join(shared.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.root") < F.col("y.root")))
         return similar_in_size(pairs.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")))
 
+    def outsiders(shared: DataFrame) -> DataFrame:
+        """Pairs of sets that share a crowded signature and are not connected, each about once.
+
+        Most sets of such a signature belong to one connected part.  The others meet each other by
+        signature, and the sets of that part in slices of about BLOCK sets, however many signatures they share.
+        """
+        parts = shared.groupBy("signature", "root").count().groupBy("signature").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
+        marked = shared.join(parts, "signature")
+        outside = marked.where("root != main")
+        between = outside.alias("x").join(outside.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.root") < F.col("y.root")))
+        inside = marked.where("root = main").select("main", "key").distinct()
+        slices_of = inside.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias("slices"))
+        inside = inside.join(slices_of, "main").select("main", F.pmod(F.xxhash64("key"), "slices").alias("slice"), F.col("key").alias("b"))
+        against = outside.select("main", F.col("key").alias("a")).distinct().join(slices_of, "main")
+        against = against.select("main", "a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice")).join(inside, ["main", "slice"])
+        return similar_in_size(between.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).unionByName(against.select("a", "b")))
+
     def meetings(shared: DataFrame, number: int) -> DataFrame:
         """Of every signature, one set of each connected part with one of the first part.
 
@@ -260,20 +278,22 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col
         return stored(compare(groups.join(sets, "key"), percent), f"links{name}")
 
     held = members.groupBy("signature").agg(F.count("*").alias("held"))
-    counted = stored(members.join(held, "signature").select("signature", "key", "held", F.col("key").alias("root")), "counted")
-    crowded = counted.where(F.col("held") >= CROWD)
-    found = links(all_pairs(counted.where(F.col("held") < CROWD)).unionByName(blocks(crowded)), "0")
+    apart = stored(members.join(held, "signature"), "counted")
+    found = links(blocks(apart.where(F.col("held") >= CROWD)), "0")
     joined = components(found)
     for number in range(1, ROUNDS + 1):
-        rooted = crowded.drop("root").join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-        apart = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("signature")
-        crowded = stored(rooted.join(apart, "signature"), f"crowded{number}")
-        sizes = crowded.groupBy("signature", "root").count().groupBy("signature").agg(F.sum("count").alias("sets"), F.sum(F.col("count") ** 2).alias("joined"))
+        rooted = apart.drop("root").join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+        unequal = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("signature")
+        apart = stored(rooted.join(unequal, "signature").select("signature", "key", "held", "root"), f"apart{number}")
+        sizes = apart.groupBy("signature", "root").count().groupBy("signature").agg(F.sum("count").alias("sets"), F.sum(F.col("count") ** 2).alias("joined"))
         left, pairs = sizes.agg(F.sum("sets"), F.sum((F.col("sets") ** 2 - F.col("joined")) / 2)).first()
         if not left:
             break
         last = number == ROUNDS or pairs <= CROWD * left
-        found = found.unionByName(links(all_pairs(crowded) if last else meetings(crowded, number), str(number)))
+        few, apart = apart.where(F.col("held") < CROWD), apart.where(F.col("held") >= CROWD)
+        groups = outsiders(apart) if last else meetings(apart, number)
+        # Signatures of few sets are settled in the first round.
+        found = found.unionByName(links(groups.unionByName(all_pairs(few)) if number == 1 else groups, str(number)))
         joined = components(found)
         if last:
             break
