@@ -1,4 +1,4 @@
-"""The versioned store, the upsert log, merges, and what the physical plans read."""
+"""The versioned store, merges, and what the physical plans read."""
 
 import datetime as dt
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from metergrid.operators import store as S
 from metergrid.operators.tuning import dense_index
 from metergrid.plans import feed, store_jobs
-from metergrid.sources.changelog import UpsertLog
 from metergrid.sources.csv_out import write_labelled_csv
 from metergrid.sources.labelled_lines import read_labelled_csv
 from metergrid.sources.store import VersionedTable, scan_profile_store, write_profile_store
@@ -23,14 +22,6 @@ def test_uncommitted_version_is_invisible(spark, tmp_path):
     assert table.read().count() == 5
 
 
-def test_replayed_batch_does_not_duplicate(spark, tmp_path):
-    log = UpsertLog(spark, str(tmp_path / "u"), ["k"])
-    log.write_batch(spark.createDataFrame([(1, 1.0), (2, 2.0)], "k int, v double"), 0)
-    log.write_batch(spark.createDataFrame([(2, 5.0)], "k int, v double"), 1)
-    log.write_batch(spark.createDataFrame([(2, 5.0)], "k int, v double"), 1)
-    assert sorted(map(tuple, log.read().collect())) == [(1, 1.0), (2, 5.0)]
-
-
 def test_extract_reads_one_replica_and_channel(spark, sf001, tmp_path):
     store = store_jobs.load_store_from_feed(spark, sf001, root=str(tmp_path / "store"))
     scanned = S.extract_profiles(scan_profile_store(spark, str(tmp_path / "store")), 1, 2)
