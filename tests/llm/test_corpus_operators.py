@@ -141,6 +141,15 @@ def test_vectors_against_all_products(spark):
     assert vector_search.top_products(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_queries_are_not_broadcast_to_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 10)
+    table = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(100)], "vec_id long, embedding array<double>")
+    found = vector_search.top_products(table, table.where("vec_id % 5 = 0"))
+    assert found.count() == 100
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_copies_in_one_pass_and_in_many(spark, odd, none, monkeypatch, tmp_path):
     once = {tuple(r) for r in exact_dedup.exact_duplicates(odd).collect()}
     assert {(r[0], r[1], r[2], r[3]) for r in once if r[2] > 1} == {(0, 0, 2, True), (1, 0, 2, False), (7, 7, 4, True), (8, 7, 4, False), (None, 7, 4, False)}
