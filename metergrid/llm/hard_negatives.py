@@ -71,7 +71,8 @@ def meet(blocks: DataFrame, count: int, anchors: DataFrame, work: Callable[...,
                 rows = np.repeat(np.arange(len(picked)), [len(p) for p in picked])
                 yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(scores[rows, places]), pa.array(ids[places])], ["anchor_id", "score", "vec_id"])
 
-    pairs = blocks.join(everywhere, ["size", "block"]).select("set_rows", "block_rows")
+    # Every block gets its own copy of the anchors: far more than their table's size suggests, and too much to broadcast.
+    pairs = blocks.join(everywhere.hint("merge"), ["size", "block"]).select("set_rows", "block_rows")
     return pairs.mapInArrow(run, "anchor_id long, score long, vec_id long")
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from metergrid.llm import hard_negatives as mining
 from metergrid.llm.hard_negatives import hard_negatives, products
@@ -35,6 +36,15 @@ def test_against_all_scores(spark, monkeypatch, block):
     assert sorted(map(tuple, found.collect())) == plain(rows, anchors)
 
 
+def test_anchors_are_not_broadcast_to_blocks(spark, monkeypatch):
+    monkeypatch.setattr(mining, "BLOCK", 10)
+    table = spark.createDataFrame([(i, [i % 7, 1], i % 2) for i in range(100)], "vec_id long, v array<long>, label int").withColumn("size", F.lit(2))
+    blocks, count = mining.packed(table, mining.BLOCK, "block")
+    met = mining.meet(blocks, count, table.where("vec_id % 5 = 0"), lambda ids, scores, same, own, _: np.flatnonzero(own))
+    assert len(met.collect()) == 20
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+
+
 def test_without_rows(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert hard_negatives(none, none).count() == 0
