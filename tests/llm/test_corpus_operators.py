@@ -248,6 +248,7 @@ def test_similar_sets_share_a_signature(percent):
 def test_similar_documents_against_all_pairs(spark, monkeypatch, words, percent, block, crowd):
     monkeypatch.setattr(similarity_join, "BLOCK", block)
     monkeypatch.setattr(similarity_join, "CROWD", crowd)
+    monkeypatch.setattr(similarity_join, "CELL", block)
     rng = random.Random(6)
     texts = {}
     for family in range(12):
@@ -293,6 +294,25 @@ def test_large_groups_are_not_paired_up(spark, monkeypatch):
     assert sum(filter(None, compared)) < 3000 * similarity_join.BLOCK
 
 
+def test_unlike_variants_are_not_joined_as_pairs(spark, monkeypatch):
+    # Texts made up to share most of their words, but too few to be linked.
+    rng = random.Random(9)
+    base = [f"{rng.choice(WORDS)}{i}" for i in range(150)]
+    changed = [set(rng.sample(range(150), 8)) for _ in range(1000)]
+    rows = [(i, " ".join(f"new{i}" if j in places else w for j, w in enumerate(base))) for i, places in enumerate(changed)]
+    joined = []
+    run = similarity_join.allowed
+
+    def counting(cells, percent):
+        joined.append(cells.count())
+        return run(cells, percent)
+
+    monkeypatch.setattr(similarity_join, "allowed", counting)
+    found = similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert all(r.component_id == r.doc_id for r in found.collect())
+    assert 1000 <= sum(joined) < 1000 * 50
+
+
 def test_similar_documents_keep_whole_rows(spark, odd, none):
     kept = similarity_join.keep_one(odd)
     assert kept.columns == odd.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 6, 7]
