@@ -90,3 +90,19 @@ def test_scaled_net_beats_training_mean(spark, planted):
     mean = train.agg(F.avg("label")).first()[0]
     base = np.sqrt(np.mean([(mean - r["raw"]) ** 2 for r in pred]))
     assert np.isfinite(err) and err < base
+
+
+def test_nets_trained_within_tasks_match_those_trained_by_passes(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [([float(v) for v in x], float(x.sum()), float(rng.integers(0, 3)), 1.0) for x in rng.normal(size=(60, 3))]
+    df = spark.createDataFrame(rows, "inputs array<double>, label double, a double, b double").repartition(2).cache()
+    specs = [NN.NetSpec(2, 0.1, "b"), NN.NetSpec(1, 0.1, "a")]
+    passes = []
+    count_pass = NN._loss_grad_pass
+    monkeypatch.setattr(NN, "_loss_grad_pass", lambda *args: passes.append(1) or count_pass(*args))
+    within = NN.train_nets(df, specs, 3, max_steps=4)
+    assert not passes
+    monkeypatch.setattr(NN, "TASK_ROWS", 0)
+    for one, other in zip(within, NN.train_nets(df, specs, 3, max_steps=4), strict=True):
+        assert one == pytest.approx(other, rel=1e-6)
+    assert passes
