@@ -2,8 +2,8 @@
 
 A delivery can repeat a row byte for byte (same reading_id), re-send a reading
 with a new id, or correct it with a new id and another value.  These
-operators count and separate such rows; all are plain aggregates whose partial
-results combine map-side, so a hot meter or file adds no skew to the shuffle.
+operators count and separate such rows by plain aggregates.  Those keyed by single
+readings or slots spread the rows first, so that no task holds more groups as the feed grows.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metergrid.functions.slots import slot_of
+from metergrid.operators.spread import spread
 
 FEED_COLUMNS = ["reading_id", "sensor", "ts", "value", "source_file", "received_at"]
 # A well-formed meter id: DG followed by exactly seven digits.
@@ -25,7 +26,7 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
     by reading_id; with every column a key, the aggregate keeps a fixed-width
     buffer and stays a hash aggregate.
     """
-    return readings.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return spread(readings, "reading_id", "sensor", "ts").groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
