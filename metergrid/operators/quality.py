@@ -141,8 +141,9 @@ def hot_slot_load(readings: DataFrame, slot_minutes: int = 10) -> DataFrame:
     Counted per slot first, a group keyed down to the slot, so one hot meter
     spreads over many keys before the per-day roll-up.
     """
+    slots = readings.select("sensor", F.to_date("ts").alias("day"), slot_of("ts", slot_minutes).alias("slot"), "reading_id")
     per_slot = (
-        readings.select("sensor", F.to_date("ts").alias("day"), slot_of("ts", slot_minutes).alias("slot"), "reading_id")
+        spread(slots, "sensor", "day", "slot")
         .groupBy("sensor", "day", "slot")
         .agg(F.count_distinct("reading_id").alias("n"))
     )
