@@ -116,7 +116,7 @@ def source_file_summary(readings: DataFrame) -> DataFrame:
     combines map-side, so a file holding a large share of rows adds one
     partial row per task.
     """
-    per_id = readings.groupBy("source_file", "reading_id", "sensor").agg(
+    per_id = spread(readings, "source_file", "reading_id", "sensor").groupBy("source_file", "reading_id", "sensor").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"),
         F.min("ts").alias("ts"),

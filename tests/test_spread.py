@@ -21,7 +21,7 @@ def test_partitions_grow_with_the_rows(spark):
     assert parts.groupBy("key").agg(F.count_distinct("part").alias("n")).where("n > 1").count() == 0
 
 
-@pytest.mark.parametrize("grouped", [Q.dedup_readings, Q.hot_slot_load])
+@pytest.mark.parametrize("grouped", [Q.dedup_readings, Q.hot_slot_load, Q.source_file_summary])
 def test_rows_are_spread_before_they_are_grouped(spark, tmp_path, capsys, grouped):
     spark.createDataFrame([], FEED).write.parquet(str(tmp_path / "feed"))
     plan = plan_of(grouped(spark.read.parquet(str(tmp_path / "feed"))), capsys)
