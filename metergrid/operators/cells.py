@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metergrid.functions.slots import slot_label, slot_of, slots_per_day
+from metergrid.operators.spread import spread
 
 
 def split_day_slot(readings: DataFrame, slot_minutes: int = 10) -> DataFrame:
@@ -31,9 +32,9 @@ def latest_reading(
     """One row per sensor, day and slot: the non-NULL value latest by ``order_by``.
 
     Returns sensor, day, slot, value and the winning ``order_by`` columns.  The
-    winner is an ordinary aggregate (``max_by`` for one ordering column), so a
-    meter that sends many readings per slot is combined map-side before the
-    shuffle and its hot key moves one row per task and slot.  Rows equal in
+    winner is an ordinary aggregate (``max_by`` for one ordering column).  Most slots have
+    one reading, so readings are spread by slot first: a busy meter's slots go to
+    many tasks, and none holds more slots as the feed grows.  Rows equal in
     the ordering column are copies of one delivery, so ties cannot disagree.
     """
     order_cols = [order_by] if isinstance(order_by, str) else list(order_by)
@@ -44,7 +45,7 @@ def latest_reading(
         *order_cols,
         "value",
     )
-    grouped = keyed.groupBy("sensor", "day", "slot")
+    grouped = spread(keyed, "sensor", "day", "slot").groupBy("sensor", "day", "slot")
     if len(order_cols) == 1:
         # Fixed-width buffers (value, ordering) keep this a hash aggregate, with
         # no sort of the raw readings on either side of the shuffle.

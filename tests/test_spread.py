@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from metergrid.operators import cells as C
 from metergrid.operators import quality as Q
 from metergrid.operators.spread import spread
 
@@ -21,7 +22,7 @@ def test_partitions_grow_with_the_rows(spark):
     assert parts.groupBy("key").agg(F.count_distinct("part").alias("n")).where("n > 1").count() == 0
 
 
-@pytest.mark.parametrize("grouped", [Q.dedup_readings, Q.hot_slot_load, Q.source_file_summary])
+@pytest.mark.parametrize("grouped", [Q.dedup_readings, Q.hot_slot_load, Q.source_file_summary, C.latest_reading])
 def test_rows_are_spread_before_they_are_grouped(spark, tmp_path, capsys, grouped):
     spark.createDataFrame([], FEED).write.parquet(str(tmp_path / "feed"))
     plan = plan_of(grouped(spark.read.parquet(str(tmp_path / "feed"))), capsys)
