@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metergrid.functions.arrays import fold_mean, median_of
+from metergrid.functions.arrays import filled_with, fold_mean, median_of
 from metergrid.functions.slots import slot_label, slot_of
 from metergrid.operators.profiles import by_sensor, profiles_from_readings
 
@@ -48,8 +48,7 @@ def peak_load_shares(readings: DataFrame, highest: float = 1000.0) -> DataFrame:
     An empty slot takes the sensor's mean of the day.  share is NULL if nothing is drawn all day.
     """
     plausible = readings.where(F.col("value").between(0, highest)).withColumn("sensor", F.translate(F.trim("sensor"), LOWER, UPPER))
-    days = profiles_from_readings(plausible).withColumn("mean", fold_mean(F.col("values")))
-    days = days.select("sensor", "day", F.transform("values", lambda v: F.coalesce(v, "mean")).alias("loads"))
+    days = profiles_from_readings(plausible).select("sensor", "day", filled_with(F.col("values"), fold_mean(F.col("values"))).alias("loads"))
     totals = days.select("day", F.posexplode("loads").alias("slot", "load")).groupBy("day", "slot").agg(F.round(F.sum("load"), 6).alias("total"))
     peaks = totals.groupBy("day").agg(F.max_by("slot", F.struct("total", -F.col("slot"))).alias("slot"), F.max("total").alias("total"))
     load = F.element_at("loads", F.col("slot") + 1)

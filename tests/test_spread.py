@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from metergrid.functions.arrays import filled_with, values_from_entries
 from metergrid.operators import cells as C
 from metergrid.operators import quality as Q
 from metergrid.operators.spread import spread
@@ -27,3 +28,19 @@ def test_rows_are_spread_before_they_are_grouped(spark, tmp_path, capsys, groupe
     spark.createDataFrame([], FEED).write.parquet(str(tmp_path / "feed"))
     plan = plan_of(grouped(spark.read.parquet(str(tmp_path / "feed"))), capsys)
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
+def test_a_day_is_looked_up_in_one_map(spark, tmp_path, capsys):
+    spark.createDataFrame([([(2, 5.0), (0, 1.0)],)], "e array<struct<slot int, value double>>").write.parquet(str(tmp_path / "e"))
+    days = spark.read.parquet(str(tmp_path / "e")).select(values_from_entries(F.col("e"), 4).alias("v"))
+    assert days.first().v == [1.0, None, 5.0, None]
+    plan = plan_of(days, capsys)
+    assert plan.index("map_from_entries") < plan.index("lambdafunction")
+
+
+def test_a_default_is_evaluated_once_for_all_values(spark, tmp_path, capsys):
+    spark.createDataFrame([([1.0, None], -3.0), (None, 1.0)], "v array<double>, d double").write.parquet(str(tmp_path / "v"))
+    days = spark.read.parquet(str(tmp_path / "v")).select(filled_with(F.col("v"), F.abs("d")).alias("v"))
+    assert {str(r.v) for r in days.collect()} == {"[1.0, 3.0]", "None"}
+    plan = plan_of(days, capsys)
+    assert plan.index("abs(") < plan.index("lambdafunction")
