@@ -49,6 +49,8 @@ def peak_load_shares(readings: DataFrame, highest: float = 1000.0) -> DataFrame:
     """
     plausible = readings.where(F.col("value").between(0, highest)).withColumn("sensor", F.translate(F.trim("sensor"), LOWER, UPPER))
     days = profiles_from_readings(plausible).select("sensor", "day", filled_with(F.col("values"), fold_mean(F.col("values"))).alias("loads"))
+    # Both the peaks and the shares need the days, and building them from readings is the costly part.
+    days = days.checkpoint()
     totals = days.select("day", F.posexplode("loads").alias("slot", "load")).groupBy("day", "slot").agg(F.round(F.sum("load"), 6).alias("total"))
     peaks = totals.groupBy("day").agg(F.max_by("slot", F.struct("total", -F.col("slot"))).alias("slot"), F.max("total").alias("total"))
     load = F.element_at("loads", F.col("slot") + 1)

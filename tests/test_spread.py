@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from metergrid.functions.arrays import filled_with, values_from_entries
 from metergrid.operators import cells as C
+from metergrid.operators import loads as L
 from metergrid.operators import quality as Q
 from metergrid.operators.spread import spread
 
@@ -44,3 +45,10 @@ def test_a_default_is_evaluated_once_for_all_values(spark, tmp_path, capsys):
     assert {str(r.v) for r in days.collect()} == {"[1.0, 3.0]", "None"}
     plan = plan_of(days, capsys)
     assert plan.index("abs(") < plan.index("lambdafunction")
+
+
+def test_days_are_built_once_for_the_peaks_and_the_shares(spark, capsys):
+    feed = spark.range(288).selectExpr("id AS reading_id", "'DG1' AS sensor", "timestamp_ntz'2025-01-06 00:00' + make_dt_interval(0, 0, int(id) * 10) AS ts", "double(id) AS value")
+    found = L.peak_load_shares(feed)
+    assert sorted(r.load for r in found.collect()) == [143.0, 287.0]
+    assert "collect_list" not in plan_of(found, capsys)
