@@ -45,7 +45,7 @@ def daily_mean(cells: DataFrame) -> DataFrame:
 
     The sum is a left fold in slot order, so it does not depend on partitioning.
     """
-    ordered = F.transform(F.array_sort(F.collect_list(F.struct("slot", "value"))), lambda e: e["value"])
+    ordered = F.sort_array(F.collect_list(F.struct("slot", "value")))["value"]
     return (
         by_sensor(cells).groupBy("sensor", "day")
         .agg(ordered.alias("v"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from metergrid.functions.arrays import filled_with, values_from_entries
 from metergrid.operators import cells as C
 from metergrid.operators import loads as L
+from metergrid.operators import profiles as P
 from metergrid.operators import quality as Q
 from metergrid.operators.spread import spread
 
@@ -52,3 +53,13 @@ def test_days_are_built_once_for_the_peaks_and_the_shares(spark, capsys):
     found = L.peak_load_shares(feed)
     assert sorted(r.load for r in found.collect()) == [143.0, 287.0]
     assert "collect_list" not in plan_of(found, capsys)
+
+
+def test_slots_of_a_day_are_ordered_without_a_call_per_comparison(spark, tmp_path, capsys):
+    cells = [("DG1", 2, 1e16), ("DG1", 0, 1.0), ("DG1", 1, -1e16)]
+    spark.createDataFrame(cells, "sensor string, slot int, value double").selectExpr("*", "date'2025-01-06' AS day").write.parquet(str(tmp_path / "c"))
+    means = P.daily_mean(spark.read.parquet(str(tmp_path / "c")))
+    assert means.first().total == (1.0 - 1e16) + 1e16
+    means.explain(extended=True)
+    plan = capsys.readouterr().out
+    assert "sort_array(" in plan and "array_sort(" not in plan
